@@ -8,9 +8,11 @@ the job's result as a lazy DataFrame. Nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from callsight.functions.messages import TRANSLATE_INSTRUCTION, chat_messages, empty_options
 from callsight.functions.wordlists import TextResources
-from callsight.operators import prepare, reports, text
+from callsight.operators import changes, chat, discovery, prepare, reports, responses, summarize, text
 from callsight.operators.enrich import enrich
 from callsight.sources.tables import Tables
 
@@ -203,3 +205,123 @@ def model_call_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return reports.model_call_estimate(text.detect_language(usable_transcripts(t), text_resources(t)))
 
+
+
+# ---- change feed --------------------------------------------------------
+def dedupe_change_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The change feed with redelivered events removed."""
+    return changes.dedupe_events(Tables(spark, base_dir).transcript_changes())
+
+
+def inserts_only(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Insert events of the change feed."""
+    return changes.inserts_only(Tables(spark, base_dir).transcript_changes())
+
+
+def upsert_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The interaction table brought up to date with the change feed."""
+    t = Tables(spark, base_dir)
+    return changes.upsert_interactions(t.call_transcripts(), t.transcript_changes())
+
+
+def apply_transcript_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The processed table merged with the change feed, re-enriching changed rows only."""
+    t = Tables(spark, base_dir)
+    res = text_resources(t)
+    return changes.apply_changes(enrich(t.call_transcripts(), res), t.transcript_changes(), res)
+
+
+# ---- chat sessions --------------------------------------------------------
+def assemble_chat_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One speaker-tagged transcript per chat session."""
+    return chat.assemble_transcripts(Tables(spark, base_dir).chat_turns())
+
+
+def enrich_chat_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Assembled chat sessions enriched like call transcripts."""
+    t = Tables(spark, base_dir)
+    sessions = chat.assemble_transcripts(t.chat_turns())
+    return (enrich(sessions, text_resources(t))
+            .select("session_id", "channel", "started_at", "transcript", "original_language",
+                    "translated_transcript", "sentiment", "primary_topic", "secondary_topic"))
+
+
+def sentiment_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions and mean sentiment per chat channel."""
+    return reports.sentiment_by_channel(enrich_chat_sessions(spark, base_dir))
+
+
+# ---- model responses --------------------------------------------------------
+def extract_response_field(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer or score of every logged model response."""
+    return responses.extract_response_field(Tables(spark, base_dir).model_responses())
+
+
+def latest_model_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One usable answer per interaction and task from logged model calls."""
+    t = Tables(spark, base_dir)
+    return responses.latest_answers(responses.parse_responses(t.model_responses()), text_resources(t))
+
+
+def model_response_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failure and retry rates of model calls per task and model."""
+    return responses.response_health(responses.parse_responses(Tables(spark, base_dir).model_responses()))
+
+
+def build_chat_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Translation requests for every transcript not detected as English."""
+    t = Tables(spark, base_dir)
+    detected = text.detect_language(usable_transcripts(t), text_resources(t))
+    needs = prepare.keep_where_computed(detected, F.col("original_language") != "en")
+    return needs.select("interaction_id", "original_language",
+                        chat_messages(TRANSLATE_INSTRUCTION, F.col("transcript")).alias("messages"),
+                        empty_options().alias("options"))
+
+
+# ---- discovery and summaries --------------------------------------------------
+def _sampled_translations(t: Tables, res: TextResources, seed: int, percent: int = 30) -> DataFrame:
+    # The sample depends on the key alone, so it is taken before any text work.
+    rows = prepare.sample_rows(usable_transcripts(t), percent=percent, seed=seed)
+    return text.translate_non_english(text.detect_language(rows, res), res)
+
+
+def discover_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eight candidate topics from a repeatable 30 percent sample."""
+    t = Tables(spark, base_dir)
+    res = text_resources(t)
+    return discovery.discover_topics(_sampled_translations(t, res, seed=0), res, k=8, max_words=5,
+                                     percent=30, seed=0)
+
+
+def discover_topics_repeated(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Discovery on three samples, consolidated into one list."""
+    t = Tables(spark, base_dir)
+    res = text_resources(t)
+    return discovery.discover_repeated(_translated(t, res), res, seeds=(0, 1, 2), k=8)
+
+
+def discover_topics_unclassified(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candidate topics among interactions that fit no taxonomy topic."""
+    t = Tables(spark, base_dir)
+    res = text_resources(t)
+    rows = prepare.sample_rows(t.call_transcripts(), percent=30, seed=0)
+    return discovery.discover_topics(discovery.unclassified(enrich(rows, res)), res, k=8, percent=30, seed=0)
+
+
+def consolidate_discovery_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Topic lists of past discovery runs merged into one list of eight."""
+    return discovery.consolidate_runs(Tables(spark, base_dir).discovery_runs(), k=8)
+
+
+def approx_top_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Phrases found in at least one percent of all translated transcripts."""
+    t = Tables(spark, base_dir)
+    res = text_resources(t)
+    return discovery.approx_top_phrases(_translated(t, res), res, min_share=0.01)
+
+
+def summarize_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two-sentence extractive summary of every translated transcript."""
+    t = Tables(spark, base_dir)
+    res = text_resources(t)
+    return summarize.summarize(_translated(t, res), res, sentences=2).select("interaction_id", "summary")
