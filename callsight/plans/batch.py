@@ -14,6 +14,8 @@ from callsight.functions.messages import TRANSLATE_INSTRUCTION, chat_messages, e
 from callsight.functions.wordlists import TextResources
 from callsight.operators import changes, chat, discovery, prepare, reports, responses, summarize, text
 from callsight.operators.enrich import enrich
+from callsight.session import new_run_dir
+from callsight.sources import landing, taxonomy
 from callsight.sources.tables import Tables
 
 INTERACTION_COLUMNS = ["interaction_id", "date_created", "language", "country", "product",
@@ -325,3 +327,26 @@ def summarize_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     res = text_resources(t)
     return summarize.summarize(_translated(t, res), res, sentences=2).select("interaction_id", "summary")
+
+
+# ---- loading ----------------------------------------------------------------
+def load_call_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed CSV export parsed with the declared schema; fails on any invalid record.
+
+    The landed bodies are written to a fresh landing folder under the
+    checkpoint root and read back with Spark's CSV reader.
+    """
+    landing_dir = new_run_dir(spark, "landing")
+    landing.write_landed_files(Tables(spark, base_dir).landed_csv(), landing_dir)
+    return landing.read_landed_csv(spark, landing_dir)
+
+
+def load_call_transcripts_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid records of every landed CSV export, numbered within their file."""
+    valid, _ = landing.load_with_quarantine(Tables(spark, base_dir).landed_csv())
+    return valid
+
+
+def load_topic_taxonomy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The taxonomy rows unchanged, checked against the 255-character limit."""
+    return taxonomy.checked_taxonomy(Tables(spark, base_dir).topic_taxonomy())
