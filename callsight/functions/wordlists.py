@@ -106,6 +106,13 @@ class TextResources:
                                    "stop_words", self.max_entries))
         return _scalar(value)
 
+    def all_stop_words(self) -> Column:
+        """Sorted array of the function words of every language."""
+        words = self._stop_pairs().select("word").distinct()
+        value = words.agg(_bounded(F.sort_array(F.collect_list("word")), F.count(F.lit(1)),
+                                   "stop_words", self.max_entries))
+        return _scalar(value)
+
     # ---- glossary ------------------------------------------------------
     def glossary_by_language(self) -> Column:
         """map<lang, map<word, english word>>, plus an entry for 'unknown'.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from callsight.functions.messages import TRANSLATE_INSTRUCTION, chat_messages, empty_options
 from callsight.functions.wordlists import TextResources
-from callsight.operators import changes, chat, discovery, prepare, reports, responses, summarize, text
+from callsight.operators import changes, chat, clustering, discovery, prepare, reports, responses, summarize, text
 from callsight.operators.enrich import enrich
 from callsight.session import new_run_dir
 from callsight.sources import landing, taxonomy
@@ -310,6 +310,13 @@ def discover_topics_unclassified(spark: SparkSession, base_dir: str) -> DataFram
     return discovery.discover_topics(discovery.unclassified(enrich(rows, res)), res, k=8, percent=30, seed=0)
 
 
+def cluster_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every translated transcript's k-means cluster (k = 8) with the cluster's size and top words."""
+    t = Tables(spark, base_dir)
+    res = text_resources(t)
+    return clustering.cluster_transcripts(_translated(t, res), res, k=8)
+
+
 def consolidate_discovery_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Topic lists of past discovery runs merged into one list of eight."""
     return discovery.consolidate_runs(Tables(spark, base_dir).discovery_runs(), k=8)
