@@ -20,10 +20,9 @@ def checked_taxonomy(taxonomy: DataFrame, limit: int = TAXONOMY_LENGTH_LIMIT) ->
     Case, spaces, apostrophes, the literal N/A, NULLs and repeated pairs are kept.
     """
     too_long = (F.length("topic") > limit) | (F.length("subtopic") > limit)
-    # The check is part of a kept column, so it runs whatever the reader selects.
-    checked_topic = F.when(too_long, F.raise_error(
-        F.lit(f"taxonomy value longer than {limit} characters"))).otherwise(F.col("topic"))
-    return taxonomy.select(checked_topic.alias("topic"), "subtopic")
+    # A filter that raises is never pruned away, so even a bare count fails.
+    failure = F.raise_error(F.lit(f"taxonomy value longer than {limit} characters"))
+    return taxonomy.where(F.when(too_long, failure).otherwise(F.lit(True))).select("topic", "subtopic")
 
 
 def replace_taxonomy(taxonomy: DataFrame, table_root: str) -> str:
