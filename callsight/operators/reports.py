@@ -67,6 +67,23 @@ def topic_sentiment_over_time(df: DataFrame, grain: str = "month") -> DataFrame:
     return sentiment_over_time(df, grain, by=["primary_topic"])
 
 
+def subtopic_sentiment_over_time(df: DataFrame, grain: str = "month") -> DataFrame:
+    """Volume and mean sentiment per month, primary topic and subtopic."""
+    return sentiment_over_time(df, grain, by=["primary_topic", "secondary_topic"])
+
+
+def topic_volume_by_country(df: DataFrame) -> DataFrame:
+    """Interaction count per country and primary topic, with the topic's share within the country.
+
+    The share is a window over the aggregated (country, topic) rows, so only
+    those rows, never the interactions, meet in one partition per country.
+    """
+    counts = df.groupBy("country", "primary_topic").agg(F.count(F.lit(1)).alias("n_interactions"))
+    within = F.sum("n_interactions").over(Window.partitionBy("country"))
+    return (counts.withColumn("share", F.col("n_interactions") / within)
+            .orderBy(F.asc_nulls_last("country"), F.desc("n_interactions"), F.asc_nulls_last("primary_topic")))
+
+
 def volume_by_topic(df: DataFrame) -> DataFrame:
     """Interaction count and share of all rows per (topic, subtopic) pair."""
     counts = df.groupBy("primary_topic", "secondary_topic").agg(F.count(F.lit(1)).alias("n_interactions"))

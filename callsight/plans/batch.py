@@ -142,6 +142,14 @@ def topic_sentiment_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.topic_sentiment_over_time(enriched_transcripts(spark, base_dir), "month")
 
 
+def subtopic_sentiment_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.subtopic_sentiment_over_time(enriched_transcripts(spark, base_dir), "month")
+
+
+def topic_volume_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.topic_volume_by_country(enriched_transcripts(spark, base_dir))
+
+
 def volume_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.volume_by_topic(enriched_transcripts(spark, base_dir))
 
