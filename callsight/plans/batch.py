@@ -325,6 +325,15 @@ def cluster_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
     return clustering.cluster_transcripts(_translated(t, res), res, k=8)
 
 
+def cluster_topic_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the eight k-means clusters of enriched transcripts spread over primary topics."""
+    t = Tables(spark, base_dir)
+    res = text_resources(t)
+    clustered = clustering.cluster_transcripts(enrich(t.call_transcripts(), res), res, k=8,
+                                               carry=("primary_topic",))
+    return clustering.cluster_topic_alignment(clustered)
+
+
 def consolidate_discovery_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Topic lists of past discovery runs merged into one list of eight."""
     return discovery.consolidate_runs(Tables(spark, base_dir).discovery_runs(), k=8)
