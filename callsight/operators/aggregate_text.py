@@ -2,8 +2,9 @@
 
 An instruction-driven aggregate cannot put a whole corpus into one model
 call, one task or the driver. The rows are dealt into chunks of about
-``chunk_chars`` characters (a hash of the row, so chunks are balanced and
-independent of partitioning); each chunk is reduced to one answer by the
+``chunk_chars`` characters by a hash of the text and the row's id within
+the checkpointed level, so even a text repeated many times spreads over
+chunks and a retried task sees the same chunks; each chunk is reduced to one answer by the
 model in a grouped pandas UDF; the answers become the next level's rows. The
 number of chunks shrinks each level, and when one row remains it is the
 result. Each level is one shuffle of the (bounded) answers of the level below.
