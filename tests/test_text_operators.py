@@ -125,3 +125,13 @@ def test_size_check_on_lookup_lists(spark, res):
     df = spark.createDataFrame([("the cat and the dog",)], "transcript string")
     with pytest.raises(Exception, match="more than 2 entries"):
         text.detect_language(df, tight).collect()
+
+
+def test_keep_where_computed_filters_above_the_projection(spark):
+    df = spark.createDataFrame([("a b",), ("c",), (None,)], "t string")
+    computed = df.withColumn("n", F.size(F.regexp_extract_all("t", F.lit(r"\w+"), 0)))
+    kept = prepare.keep_where_computed(computed, F.col("n") > 1)
+    assert [(r["t"], r["n"]) for r in kept.collect()] == [("a b", 2)]
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert not any("regexp_extract_all" in line for line in filters)
