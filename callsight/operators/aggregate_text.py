@@ -75,5 +75,6 @@ def topics_from_answer(answer: DataFrame, k: int = 8) -> DataFrame:
     lines = answer.select(F.posexplode(F.split("answer", r"\r?\n")).alias("pos", "line"))
     cleaned = lines.select("pos", F.trim(F.regexp_replace("line", r"^\s*(?:[0-9]+[.)]|[-*])", "")).alias("topic"))
     kept = cleaned.where(F.col("topic") != "")
+    # The lines of one answer, at most max_answer_chars long, share one window.
     return (kept.withColumn("rank", F.row_number().over(Window.orderBy("pos")).cast("int"))
             .where(F.col("rank") <= k).select("rank", "topic"))

@@ -87,6 +87,7 @@ def topic_volume_by_country(df: DataFrame) -> DataFrame:
 def volume_by_topic(df: DataFrame) -> DataFrame:
     """Interaction count and share of all rows per (topic, subtopic) pair."""
     counts = df.groupBy("primary_topic", "secondary_topic").agg(F.count(F.lit(1)).alias("n_interactions"))
+    # One window over the aggregated pairs (bounded by the taxonomy), never over interactions.
     total = F.sum("n_interactions").over(Window.partitionBy())
     return (counts.withColumn("share", F.col("n_interactions") / total)
             .orderBy(F.desc("n_interactions"), F.asc_nulls_last("primary_topic"),
