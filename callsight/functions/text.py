@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 # A word is a maximal run of Unicode letters.
 LETTER_RUN = r"\p{L}+"
-# Text cut into alternating letter runs and non-letter runs, covering every
-# character, so that joining the pieces gives the text back.
-LETTER_OR_OTHER_RUN = r"\p{L}+|\P{L}+"
+
 
 
 def col_of(c: Column | str) -> Column:
@@ -25,9 +23,14 @@ def letter_tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(col_of(text)), F.lit(LETTER_RUN), 0)
 
 
-def letter_and_other_runs(text: Column | str) -> Column:
-    """``text`` cut into letter runs and non-letter runs (case kept)."""
-    return F.regexp_extract_all(col_of(text), F.lit(LETTER_OR_OTHER_RUN), 0)
+def letter_runs_and_gaps(text: Column | str) -> tuple[Column, Column]:
+    """(letter runs of ``text`` with case kept, the n+1 pieces between and around them).
+
+    Joining gap 0, run 0, gap 1, run 1, ... gives the text back; only the runs
+    need word lookups, which halves the lookups of a word-for-word rewrite.
+    """
+    c = col_of(text)
+    return F.regexp_extract_all(c, F.lit(LETTER_RUN), 0), F.split(c, LETTER_RUN, -1)
 
 
 def normalized_word(word: Column | str) -> Column:

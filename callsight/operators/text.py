@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsight.functions.text import (
-    letter_and_other_runs, letter_tokens, ratio_in_hundredths,
+    letter_runs_and_gaps, letter_tokens, ratio_in_hundredths,
 )
 from callsight.functions.wordlists import (
     ENGLISH, NOT_APPLICABLE, UNKNOWN_LANGUAGE, TextResources,
@@ -90,9 +90,11 @@ def glossary_translation(text: Column, lang: Column, glossaries: Column) -> Colu
     breaks, speaker-tag colons) are kept as they are.
     """
     words = F.element_at(glossaries, lang)
-    runs = letter_and_other_runs(text)
-    return F.array_join(
-        F.transform(runs, lambda r: F.coalesce(F.element_at(words, F.lower(r)), r)), "")
+    runs, gaps = letter_runs_and_gaps(text)
+    translated = F.concat(F.transform(runs, lambda r: F.coalesce(F.element_at(words, F.lower(r)), r)),
+                          F.array(F.lit("")))
+    # gaps has one piece more than runs; the padded "" pairs with the last gap.
+    return F.array_join(F.zip_with(gaps, translated, lambda g, w: F.concat(g, w)), "")
 
 
 def translation(text: Column, lang: Column, glossaries: Column) -> Column:

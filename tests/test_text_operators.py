@@ -135,3 +135,12 @@ def test_keep_where_computed_filters_above_the_projection(spark):
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert not any("regexp_extract_all" in line for line in filters)
+
+
+def test_translation_round_trips_gaps(spark, res):
+    # A decomposed accent (e + combining acute) is a non-letter between letter runs.
+    rows = [("", "de"), ("...", "de"), (",colis,", "fr"), ("  facture  ", "fr"), ("Pake\u0301t paket!", "de"),
+            (None, "de")]
+    df = spark.createDataFrame(rows, "transcript string, original_language string")
+    got = one(text.translate_non_english(df, res), "translated_transcript")
+    assert got == ["", "...", ",parcel,", "  invoice  ", "Pake\u0301t parcel!", None]
