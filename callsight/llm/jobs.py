@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from callsight.llm import byte_bpe, packing, private_data, quality, url_filter
+from callsight.llm import byte_bpe, near_duplicates, packing, private_data, quality, substring_dedup, url_filter
 
 # Sites and sections that a crawl may or may not use.
 URL_RULES = [
@@ -35,6 +36,19 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
                            f"(failed_rules & {base}) != 0 AS base_failed", "kept", "failed_rules")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps once passages of earlier documents are removed."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), quality.GAP, " "))
+    return substring_dedup.remove_repeats(docs).select("doc_id", "n_words", "n_removed",
+                                                       F.sha2(kept, 256).alias("kept_sha256"))
+
+
 def private_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data found in every document."""
     return private_data.find_private_data(_table(spark, folder, "documents"))
