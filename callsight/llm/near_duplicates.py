@@ -6,12 +6,10 @@ sets collide in many coordinates, so it is enough to post each class under its r
 pairs (prefix filtering) and to keep pairs of classes that collide there often enough.
 Kept pairs are confirmed on the full sets of shingles.
 
-Postings that very many classes share would give far too many pairs. There, every class
-is compared only with the posting's smallest set, the hub. If A and B are similar but A
-is not similar to the hub, then A and B share a shingle that the hub lacks: otherwise
-A would share at least as much with the hub, which is no larger than B. So A and B meet
-again when classes are posted under their shingles outside the hub. This repeats until
-no posting is large, and loses no link that a posting holds.
+Postings that very many classes share would give far too many pairs. Their classes are
+gathered in crowds instead, cut into blocks, and each two blocks are compared in one
+task by a matrix product that counts common shingles. A task returns only as many links
+as connect its similar classes, never all pairs.
 
 Odd input: texts without words have no shingles and link with nothing. Rows with the
 same text are in one group, also if their ids repeat. Rows without an id are left out
@@ -39,8 +37,9 @@ LEAST_MATCHES = 32
 # Collisions asked for among a signature's rarest pairs, and how many pairs that takes.
 LEAST_IN_PREFIX = 8
 PREFIX = COORDINATES - LEAST_MATCHES + LEAST_IN_PREFIX
-# Postings with more classes than this are compared through a hub.
+# Postings with more classes than this are compared in blocks of about this many classes.
 LARGE_POSTING = 32
+BLOCK = 400
 DESCRIBED_TOGETHER = 500
 SIMILAR_PERCENT = 85
 
@@ -82,93 +81,106 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "keys": pa.array([signature(s) if len(s) else None for s in sets], pa.list_(pa.int64()))})
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Confirm pairs on their full sets; for pairs with a hub, also post the class outside the hub."""
+def _similar(both: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    return 100 * both >= SIMILAR_PERCENT * (size_a + size_b - both)
+
+
+def _confirm_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs that are similar on their full sets."""
     @lru_cache(200)
     def shingles(text: str) -> np.ndarray:
         return shingle_sets([text])[0]
 
     for batch in batches:
-        linked, posts = [], []
-        for a, b, cell in zip(*(batch[name].to_pylist() for name in ("text_a", "text_b", "cell"))):
+        linked = []
+        for a, b in zip(batch["text_a"].to_pylist(), batch["text_b"].to_pylist()):
             a, b = shingles(a), shingles(b)
-            outside = a[~np.isin(a, b, assume_unique=True)]
-            both = len(a) - len(outside)
-            linked.append(100 * both >= SIMILAR_PERCENT * (len(a) + len(b) - both))
-            if cell is not None:
-                # A similar set shares this many of the shingles outside the hub at least, so a prefix will do.
-                least = max(1, -(-SIMILAR_PERCENT * len(a) // 100) - both)
-                outside = outside[:max(0, len(outside) - least + 1)] ^ np.int64(cell).view(np.uint64)
-            posts.append(mix(outside).view(np.int64) if cell is not None else None)
-        yield pa.RecordBatch.from_pydict({"a": batch["a"], "b": batch["b"], "cell": batch["cell"], "linked": pa.array(linked, pa.bool_()),
-                                          "posts": pa.array(posts, pa.list_(pa.int64()))})
-
-
-COMPARED = "a binary, b binary, cell long, linked boolean, posts array<long>"
-
-
-def _pairs(postings: DataFrame, least: int) -> DataFrame:
-    """Pairs (a, b, cell) to compare, from postings (key, node, n_shingles, linked, n, cell).
-
-    If b is a hub, ``cell`` names it together with the hubs before it. The classes of a
-    cell lack a shingle of each of those hubs' postings, so cells get smaller and end.
-    """
-    small = postings.where(f"n <= {LARGE_POSTING}").select("key", "node", "linked")
-    other = small.select("key", F.col("node").alias("b"), F.col("linked").alias("b_linked"))
-    pairs = (small.join(other, "key").where("node < b AND NOT (linked AND b_linked)")
-             .groupBy(F.col("node").alias("a"), "b").count().where(f"count >= {least}")
-             .select("a", "b", F.lit(None).cast("long").alias("cell")))
-    large = postings.where(f"n > {LARGE_POSTING}")
-    hubs = large.groupBy("key").agg(F.min(F.struct("n_shingles", "node")).alias("hub"))
-    stars = (large.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub.node").alias("b"),
-                                            F.xxhash64("cell", "hub.node").alias("cell"))
-             .where("a != b").distinct())
-    return pairs.union(stars)
+            linked.append(_similar(np.isin(a, b, assume_unique=True).sum(), len(a), len(b)))
+        yield pa.RecordBatch.from_pydict({"src": batch["a"], "dst": batch["b"]}).filter(pa.array(linked, pa.bool_()))
+
+
+def _common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two sets share."""
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    rows = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Shingles of one set alone have no part in this.
+    used = counts > 1
+    columns, rows = (np.cumsum(used) - 1)[columns[used[columns]]], rows[used[columns]]
+    order = np.argsort(columns, kind="stable")
+    columns, rows = columns[order], rows[order]
+    for start in range(0, int(used.sum()), 4096):
+        part = slice(*np.searchsorted(columns, [start, start + 4096]))
+        present = np.zeros((len(sets), 4096), np.float32)
+        present[rows[part], columns[part] - start] = 1
+        common += present @ present.T
+    return common.astype(np.int64)
+
+
+def _link_blocks(table: pa.Table) -> pa.Table:
+    """Links that connect the similar classes of two blocks: for each group a tree, not all pairs."""
+    nodes, sets = table["node"].to_pylist(), shingle_sets(table["text"].to_pylist())
+    sizes = np.array(list(map(len, sets)))
+    similar = _similar(_common_shingles(sets), sizes[:, None], sizes[None, :])
+    left, links = np.ones(len(nodes), bool), []
+    for root in range(len(nodes)):
+        reached = [root] if left[root] else []
+        left[root] = False
+        for at in reached:
+            found = np.flatnonzero(similar[at] & left)
+            left[found] = False
+            reached += found.tolist()
+            links += [(nodes[at], nodes[i]) for i in found]
+    return pa.table({"src": pa.array([a for a, _ in links], pa.binary()), "dst": pa.array([b for _, b in links], pa.binary())})
 
 
 def _texts_of(nodes: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """(node, n_shingles, text) of the given classes. Ids may repeat with other texts, so classes are worked out anew."""
+    """(node, text) of the given classes. Ids may repeat with other texts, so classes are worked out anew."""
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for described, start in zip(_describe([batch]), range(0, len(batch), DESCRIBED_TOGETHER)):
                 yield pa.RecordBatch.from_arrays(
-                    [described["node"], described["n_shingles"], batch["text"].slice(start, DESCRIBED_TOGETHER)],
-                    ["node", "n_shingles", "text"])
+                    [described["node"], batch["text"].slice(start, DESCRIBED_TOGETHER)], ["node", "text"])
 
     ids = classes.join(nodes, "node", "left_semi").select("doc_id")
-    return (docs.join(ids, "doc_id", "left_semi").mapInArrow(keyed, "node binary, n_shingles long, text string")
+    return (docs.join(ids, "doc_id", "left_semi").mapInArrow(keyed, "node binary, text string")
             .join(nodes, "node", "left_semi").dropDuplicates(["node"]))
 
 
 def similar_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
     """(src, dst) links between classes (node, doc_id, n_shingles, keys), enough to connect all similar ones."""
-    posted = classes.select("node", "n_shingles", F.explode("keys").alias("key"))
+    posted = classes.select("node", F.explode("keys").alias("key"))
     shared = posted.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     # Keys that no other class has are the rarest and take the first places of the prefix.
     places = F.greatest(F.lit(0), F.size("shared") - (COORDINATES - PREFIX))
-    postings = (posted.join(shared, "key").groupBy("node", "n_shingles")
+    postings = (posted.join(shared, "key").groupBy("node")
                 .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("shared"))
-                .select("node", "n_shingles", F.explode(F.slice("shared", F.lit(1), places)).alias("p"))
-                .select("p.key", "node", "n_shingles", F.lit(False).alias("linked"), "p.n", F.lit(0).cast("long").alias("cell")))
-    pairs = _pairs(postings.checkpoint(), LEAST_IN_PREFIX).checkpoint()
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+                .select("node", F.explode(F.slice("shared", F.lit(1), places)).alias("p"))
+                .select("p.key", "node", "p.n"))
+    postings = postings.checkpoint()
+
+    small = postings.where(f"n <= {LARGE_POSTING}").select("key", "node")
+    pairs = (small.join(small.withColumnRenamed("node", "b"), "key").where("node < b")
+             .groupBy(F.col("node").alias("a"), "b").count().where(f"count >= {LEAST_IN_PREFIX}").select("a", "b").checkpoint())
+
+    # A crowd is named for the class that is in most large postings, so that most postings of similar classes name one crowd.
+    large = postings.where(f"n > {LARGE_POSTING}").select("key", "node")
+    rank = large.groupBy("node").agg(F.count("*").alias("n_large"))
+    names = large.join(rank, "node").groupBy("key").agg(F.max(F.struct("n_large", "node")).alias("name"))
+    crowds = large.join(names, "key").select("node", F.col("name.node").alias("crowd")).distinct().checkpoint()
+    blocks = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = crowds.join(blocks, "crowd").select("node", "crowd", own.alias("own"), F.explode(
+        F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    dealt = dealt.select("node", "crowd", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(crowds.select("node")).distinct()
     texts = _texts_of(nodes, classes, docs).checkpoint()
-    links = None
-    while True:
-        compared = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-                    .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-                    .mapInArrow(_compare, COMPARED).checkpoint())
-        found = compared.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        links = links.union(found) if links else found
-        posted = compared.where("posts IS NOT NULL").select(F.col("a").alias("node"), "linked", "cell", F.explode("posts").alias("key"))
-        # Classes linked to one hub are in one group already; a posting matters if it holds another.
-        shared = posted.groupBy("key").agg(F.count("*").alias("n"), F.min("linked").alias("all_linked")).where(
-            "n > 1 AND NOT all_linked").drop("all_linked")
-        postings = posted.join(shared, "key").join(texts.select("node", "n_shingles"), "node").select(
-            "key", "node", "n_shingles", "linked", "n", "cell").checkpoint()
-        if postings.isEmpty():
-            return links
-        pairs = _pairs(postings, 1).checkpoint()
+    links = "src binary, dst binary"
+    confirmed = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+                 .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+                 .mapInArrow(_confirm_pairs, links))
+    return confirmed.union(dealt.join(texts, "node").groupBy("crowd", "i", "j").applyInArrow(_link_blocks, links))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
