@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsight.llm import byte_bpe, near_duplicates, packing, private_data, quality, substring_dedup, url_filter
+from callsight.llm import byte_bpe, near_duplicates, neighbours, packing, private_data, quality, substring_dedup, toxicity, url_filter
 
 # Sites and sections that a crawl may or may not use.
 URL_RULES = [
@@ -18,6 +18,9 @@ URL_RULES = [
     ("block", "net/fr/"),
 ]
 
+# How boldly neighbour search skips parts of its trees; see the module for what it does.
+RELAX = 1.2
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -36,6 +39,15 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
                            f"(failed_rules & {base}) != 0 AS base_failed", "kept", "failed_rules")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels is held out to measure accuracy."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = toxicity.learn(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
@@ -54,6 +66,11 @@ def private_spans(spark: SparkSession, folder: str) -> DataFrame:
     return private_data.find_private_data(_table(spark, folder, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, relax=RELAX)
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every crawled page."""
     return url_filter.judge_urls(_table(spark, folder, "pages"), url_filter.rules_table(spark, URL_RULES))
