@@ -32,11 +32,12 @@ COVER = np.isin(np.arange(PERIOD), [0, 1, 3])
 ANCHOR = WINDOW - PERIOD + 1
 DOCS_PER_BATCH = 2_000
 # Documents whose hashes one range compares; sets the memory of that step.
-DOCS_PER_RANGE = 20_000
+DOCS_PER_RANGE = 5_000
 LAST = np.iinfo(np.int64).max
 
 BATCH, ID, TEXT = "__batch", "__id", "__text"
-MESSAGE = "range long, batch long, hashes binary, docs binary"
+ANSWER = "range long, batch long, hashes binary, docs binary"
+MESSAGE = ANSWER + ", several binary"
 
 
 def _texts(table: pa.Table) -> list[bytes]:
@@ -69,46 +70,68 @@ def _member(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return where, known[where] == values if len(known) else np.zeros(len(values), bool)
 
 
-def _messages(hashes: np.ndarray, docs: np.ndarray, batch: int, ranges: int) -> pa.Table:
-    """One row for each range: the distinct hashes with the smallest and the largest document of this batch."""
-    order = np.lexsort((docs, hashes))
-    hashes, docs = hashes[order], docs[order]
-    first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.empty(0, int)
+def _range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """The top bits choose the range, so each range is a slice of the sorted hashes."""
+    return ((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+
+
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """32 bits that tell anchors of one range apart well enough: a mix-up only means a window compared in vain."""
+    return hashes.astype(np.uint32)
+
+
+def _messages(hashes: np.ndarray, docs: np.ndarray, batch: int, ranges: int, short: bool) -> pa.Table:
+    """One row for each range: this batch's distinct hashes with their smallest document, and which have several."""
+    order = np.lexsort((docs, _short(hashes), _range_of(hashes, ranges)) if short else (docs, hashes))
+    docs, part = docs[order], _range_of(hashes, ranges)[order]
+    hashes = _short(hashes)[order] if short else hashes[order]
+    new = (hashes[1:] != hashes[:-1]) | (part[1:] != part[:-1])
+    first = np.flatnonzero(np.concatenate([[True], new])) if len(hashes) else np.empty(0, int)
     last = np.append(first[1:], len(hashes)) - 1
-    hashes, low, high = hashes[first], docs[first], docs[last]
-    # The top bits choose the range, so each range is a slice of the sorted hashes.
-    part = ((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-    cuts = np.searchsorted(part, np.arange(ranges + 1, dtype=np.uint64))
+    several, hashes, docs = docs[first] != docs[last], hashes[first], docs[first]
+    cuts = np.searchsorted(part[first], np.arange(ranges + 1, dtype=np.uint64))
     used = np.flatnonzero(np.diff(cuts))
-    return pa.table({
-        "range": pa.array(used, pa.int64()), "batch": pa.array(np.full(len(used), batch), pa.int64()),
-        "hashes": pa.array([hashes[cuts[r]:cuts[r + 1]].tobytes() for r in used], pa.binary()),
-        "docs": pa.array([np.stack([low, high])[:, cuts[r]:cuts[r + 1]].tobytes() for r in used], pa.binary())})
-
-
-def _answer(table: pa.Table) -> pa.Table:
-    """For one range: tell each batch which of its hashes a smaller document has, and that document."""
-    hashes = [np.frombuffer(b, np.uint64) for b in table["hashes"].to_pylist()]
-    docs = [np.frombuffer(b, np.int64).reshape(2, -1) for b in table["docs"].to_pylist()]
-    every, low = np.concatenate(hashes), np.concatenate([d[0] for d in docs])
-    high = np.concatenate([d[1] for d in docs])
+
+    def packed(values: np.ndarray) -> pa.Array:
+        return pa.array([values[cuts[r]:cuts[r + 1]].tobytes() for r in used], pa.binary())
+
+    # Anchors are only looked for; which document has them doesn't matter.
+    return pa.table({"range": pa.array(used, pa.int64()), "batch": pa.array(np.full(len(used), batch), pa.int64()),
+                     "hashes": packed(hashes), "docs": packed(docs[:0] if short else docs), "several": packed(several)})
+
+
+def _answer(table: pa.Table, short: bool) -> pa.Table:
+    """For one range: tell each batch which of its hashes several documents have, and the smallest of them."""
+    hashes = [np.frombuffer(b, np.uint32 if short else np.uint64) for b in table["hashes"].to_pylist()]
+    every = np.concatenate(hashes)
     order = np.argsort(every, kind="stable")
-    first = np.flatnonzero(np.concatenate([[True], every[order][1:] != every[order][:-1]]))
-    known = every[order][first]
-    smallest, largest = np.minimum.reduceat(low[order], first), np.maximum.reduceat(high[order], first)
-    shared = smallest < largest
-    known, smallest = known[shared], smallest[shared]
+    every = every[order]
+    first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
+    several = np.frombuffer(b"".join(table["several"].to_pylist()), bool)[order]
+    # Batches hold different documents, so a hash from two batches is in two documents.
+    shared = (np.diff(np.append(first, len(every))) > 1) | np.logical_or.reduceat(several, first)
+    known = every[first[shared]]
+    if not short:
+        docs = np.frombuffer(b"".join(table["docs"].to_pylist()), np.int64)[order]
+        smallest = np.minimum.reduceat(docs, first)[shared]
     rows = []
     for batch, own in zip(table["batch"].to_pylist(), hashes):
         where, found = _member(own, known)
         if found.any():
-            rows.append((batch, own[found].tobytes(), smallest[where[found]].tobytes()))
+            rows.append((batch, own[found].tobytes(), b"" if short else smallest[where[found]].tobytes()))
     return pa.table({"range": pa.array([table["range"][0].as_py()] * len(rows), pa.int64()),
                      "batch": pa.array([r[0] for r in rows], pa.int64()),
                      "hashes": pa.array([r[1] for r in rows], pa.binary()),
                      "docs": pa.array([r[2] for r in rows], pa.binary())})
 
 
+def _received_anchors(answers: pa.Table) -> np.ndarray:
+    """The answers of all ranges as sorted numbers made of range and short hash."""
+    parts = [np.frombuffer(hashes, np.uint32).astype(np.uint64) | np.uint64(part << 32)
+             for part, hashes in zip(answers["range"].to_pylist(), answers["hashes"].to_pylist())]
+    return np.sort(np.concatenate([np.empty(0, np.uint64), *parts]))
+
+
 def _received(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The answers of all ranges as one sorted array of hashes and one of documents."""
     hashes = np.frombuffer(b"".join(answers["hashes"].to_pylist()), np.uint64)
@@ -144,17 +167,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def post_anchors(table: pa.Table) -> pa.Table:
         hashes, cuts = word_hashes(_texts(table))
         at, anchors = _anchors(hashes, cuts)
-        return _messages(anchors, _doc_of_word(table, cuts)[at], table[BATCH][0].as_py(), ranges)
+        return _messages(anchors, _doc_of_word(table, cuts)[at], table[BATCH][0].as_py(), ranges, short=True)
 
     def post_windows(table: pa.Table, answers: pa.Table) -> pa.Table:
-        shared, _ = _received(answers)
+        shared = _received_anchors(answers)
         hashes, cuts = word_hashes(_texts(table) if len(shared) else [])
         if not len(hashes):
-            return _messages(hashes, np.empty(0, np.int64), 0, ranges)
+            return _messages(hashes, np.empty(0, np.int64), 0, ranges, short=False)
         at, anchors = _anchors(hashes, cuts)
         windows, whole = _windows(hashes, cuts)
+        anchors = _range_of(anchors, ranges) << np.uint64(32) | _short(anchors)
         near = _spread(at[_member(anchors, shared)[1]], PERIOD - 1, 0, len(hashes))[:len(windows)] & whole
-        return _messages(windows[near], _doc_of_word(table, cuts)[:len(windows)][near], table[BATCH][0].as_py(), ranges)
+        return _messages(windows[near], _doc_of_word(table, cuts)[:len(windows)][near], table[BATCH][0].as_py(), ranges,
+                         short=False)
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         texts = _texts(table)
@@ -175,9 +200,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return result.append_column("n_words", pa.array(np.diff(cuts))).append_column("n_removed", pa.array(removed))
 
     grouped = rows.groupBy(BATCH)
-    anchors = grouped.applyInArrow(post_anchors, MESSAGE).groupBy("range").applyInArrow(_answer, MESSAGE)
+    anchors = grouped.applyInArrow(post_anchors, MESSAGE).groupBy("range").applyInArrow(
+        lambda table: _answer(table, short=True), ANSWER)
     windows = grouped.cogroup(anchors.groupBy("batch")).applyInArrow(post_windows, MESSAGE)
-    repeats = windows.groupBy("range").applyInArrow(_answer, MESSAGE)
+    repeats = windows.groupBy("range").applyInArrow(lambda table: _answer(table, short=False), ANSWER)
     cleaned = grouped.cogroup(repeats.groupBy("batch")).applyInArrow(cut, schema)
     return cleaned.select(*[F.col(TEXT).alias(text_col) if name == text_col else name
                             for name in docs.columns if name not in results], *results)
