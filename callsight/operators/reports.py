@@ -75,9 +75,11 @@ def subtopic_sentiment_over_time(df: DataFrame, grain: str = "month") -> DataFra
 def topic_volume_by_country(df: DataFrame) -> DataFrame:
     """Interaction count per country and primary topic, with the topic's share within the country.
 
+    Countries are trimmed and upper-cased.
     The share is a window over the aggregated (country, topic) rows, so only
     those rows, never the interactions, meet in one partition per country.
     """
+    df = df.withColumn("country", F.upper(F.trim("country")))
     counts = df.groupBy("country", "primary_topic").agg(F.count(F.lit(1)).alias("n_interactions"))
     within = F.sum("n_interactions").over(Window.partitionBy("country"))
     return (counts.withColumn("share", F.col("n_interactions") / within)

@@ -18,15 +18,26 @@ SCORE_PATH = "$.score"
 NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
+def _value_at(payload: Column, path: str) -> Column:
+    """The JSON value at ``path``, NULL if anything but white space follows the document.
+
+    The parser stops at the end of the first value, so the payload is read as the
+    only element of an array.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(parsed, path.replace("$", "$[0]", 1), "variant"))
+
+
 def json_string_at(payload: Column, path: str) -> Column:
     """The decoded string at ``path`` when it is a JSON string, else NULL."""
-    v = F.try_variant_get(F.try_parse_json(payload), path, "variant")
+    v = _value_at(payload, path)
     return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
 def json_number_at(payload: Column, path: str) -> Column:
     """The number at ``path`` as a double when it is a JSON number, else NULL."""
-    v = F.try_variant_get(F.try_parse_json(payload), path, "variant")
+    v = _value_at(payload, path)
     return F.when(F.schema_of_variant(v).rlike(NUMBER_TYPES), F.try_variant_get(v, "$", "double"))
 
 

@@ -1,4 +1,4 @@
 -- uses: enriched_transcripts
-SELECT country, primary_topic, count(*) AS n_interactions,
-       count(*) / sum(count(*)) OVER (PARTITION BY country) AS share
-FROM enriched GROUP BY country, primary_topic
+SELECT upper(trim(country)) AS country, primary_topic, count(*) AS n_interactions,
+       count(*) / sum(count(*)) OVER (PARTITION BY upper(trim(country))) AS share
+FROM enriched GROUP BY upper(trim(country)), primary_topic
