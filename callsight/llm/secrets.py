@@ -39,13 +39,16 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        F.split(F.coalesce(F.col(text_col), F.lit("")), GAP).alias("words"))
     at = F.filter(F.sequence(F.lit(0), F.size("words") - 1),
                   lambda i: (F.length(F.get("words", i)) >= LEAST_LENGTH) & F.get("words", i).rlike("[0-9]"))
-    rows = rows.select("doc_id", "path", "words", F.explode(at).alias("word"))
-    whole = F.get("words", F.col("word"))
-    before = F.concat_ws(" ", F.get("words", F.col("word") - 2), F.get("words", F.col("word") - 1))
+    # Each row gets the few words it needs, not a copy of its whole text.
+    near = F.transform(at, lambda i: F.struct(
+        i.alias("word"), F.get("words", i).alias("whole"),
+        F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1)).alias("before")))
+    rows = rows.select("doc_id", "path", F.inline(near))
+    whole = F.col("whole")
     # "key=value" in one word: the name goes to the words before.
     name = F.regexp_extract(whole, r"^([A-Za-z_.-]{2,40}[=:])[\"']?[^\"'=:]{12,}", 1)
     finding = F.btrim(F.substr(whole, F.length(name) + 1), F.lit(EDGES))
-    found = rows.select("doc_id", "word", finding.alias("finding"), F.concat_ws(" ", before, name).alias("before"),
+    found = rows.select("doc_id", "word", finding.alias("finding"), F.concat_ws(" ", "before", name).alias("before"),
                         whole.rlike("[\"'`]").alias("quoted"), "path")
     return found.where(F.length("finding") >= LEAST_LENGTH)
 
@@ -62,7 +65,7 @@ def describe(found: DataFrame) -> DataFrame:
         "length": length, "transitions": F.regexp_count(word, F.lit(changes)) / length,
         "digits": share("[^0-9]"), "uppers": share("[^A-Z]"), "hexadecimal": share("[^0-9a-fA-F]"),
         "distinct": F.size(F.array_distinct(F.split(word, ""))) / length,
-        "readable": 1 - share(r"[A-Za-z]?[a-z]*[aeiou][a-z]{3,}"),
+        "readable": 1 - share(r"(?<![a-z])[A-Z]?[b-df-hj-np-tv-z]*+[aeiou][a-z]{3,}"),
         "after_key_word": F.col("before").rlike(KEY_WORDS), "after_hash_word": F.col("before").rlike(HASH_WORDS),
         "assigned": F.col("before").rlike("[=:]$"), "quoted": F.col("quoted"),
         "trial_path": F.coalesce(F.col("path").rlike(TRIAL_PATHS), F.lit(False))}
