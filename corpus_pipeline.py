@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from callsight.llm import near_duplicates, packing, private_data, quality, substring_dedup
 from callsight.llm.jobs import tokenizer_file
+from callsight.operators.prepare import keep_where_computed
 from callsight.session import new_run_dir
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the latest quality policy."""
     rows = quality.ledger(docs.select(F.struct("*").alias("row"), "text"), id_col="row")
-    return quality.apply_policy(rows).where("kept").select("doc_id.*")
+    # A plain filter would be pushed down and measure the text anew for each of its words.
+    return keep_where_computed(quality.apply_policy(rows), F.col("kept")).select("doc_id.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
