@@ -19,6 +19,7 @@ of all groups and kept. Other columns are ignored.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,11 +33,10 @@ from callsight.llm.words import mix, sequence_hashes, word_hashes
 
 SHINGLE = 5
 COORDINATES = 48
-# A pair of sets at the similarity below collides in fewer coordinates about once in 4,000 times.
-LEAST_MATCHES = 32
-# Collisions asked for among a signature's rarest pairs, and how many pairs that takes.
+# How often a pair of sets that are just similar enough may collide in too few coordinates.
+MISSED = 1 / 2_000
+# Collisions asked for among a signature's rarest pairs.
 LEAST_IN_PREFIX = 8
-PREFIX = COORDINATES - LEAST_MATCHES + LEAST_IN_PREFIX
 # Postings with more classes than this are compared in blocks of about this many classes.
 LARGE_POSTING = 32
 BLOCK = 400
@@ -48,6 +48,16 @@ FACTORS = _random.integers(1, 2**63, COORDINATES, np.uint64) * np.uint64(2) + np
 SALTS = _random.integers(1, 2**63, COORDINATES, np.uint64)
 
 
+def least_matches(percent: int) -> int:
+    """In how many coordinates two sets of this similarity collide, but for a share of ``MISSED`` of such pairs."""
+    p, missed = percent / 100, 0.0
+    for matches in range(COORDINATES + 1):
+        missed += math.comb(COORDINATES, matches) * p**matches * (1 - p)**(COORDINATES - matches)
+        if missed > MISSED:
+            return matches
+    return COORDINATES
+
+
 def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     """Sorted hashes of each text's distinct shingles, with A-Z in lower case."""
     hashes, cuts = word_hashes([(text or "").encode().lower() for text in texts])
@@ -81,11 +91,11 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "keys": pa.array([signature(s) if len(s) else None for s in sets], pa.list_(pa.int64()))})
 
 
-def _similar(both: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-    return 100 * both >= SIMILAR_PERCENT * (size_a + size_b - both)
+def _similar(both: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
+    return 100 * both >= percent * (size_a + size_b - both)
 
 
-def _confirm_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs that are similar on their full sets."""
     @lru_cache(200)
     def shingles(text: str) -> np.ndarray:
@@ -95,7 +105,7 @@ def _confirm_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         linked = []
         for a, b in zip(batch["text_a"].to_pylist(), batch["text_b"].to_pylist()):
             a, b = shingles(a), shingles(b)
-            linked.append(_similar(np.isin(a, b, assume_unique=True).sum(), len(a), len(b)))
+            linked.append(_similar(np.isin(a, b, assume_unique=True).sum(), len(a), len(b), percent))
         yield pa.RecordBatch.from_pydict({"src": batch["a"], "dst": batch["b"]}).filter(pa.array(linked, pa.bool_()))
 
 
@@ -117,11 +127,11 @@ def _common_shingles(sets: list[np.ndarray]) -> np.ndarray:
     return common.astype(np.int64)
 
 
-def _link_blocks(table: pa.Table) -> pa.Table:
+def _link_blocks(table: pa.Table, percent: int) -> pa.Table:
     """Links that connect the similar classes of two blocks: for each group a tree, not all pairs."""
     nodes, sets = table["node"].to_pylist(), shingle_sets(table["text"].to_pylist())
     sizes = np.array(list(map(len, sets)))
-    similar = _similar(_common_shingles(sets), sizes[:, None], sizes[None, :])
+    similar = _similar(_common_shingles(sets), sizes[:, None], sizes[None, :], percent)
     left, links = np.ones(len(nodes), bool), []
     for root in range(len(nodes)):
         reached = [root] if left[root] else []
@@ -147,12 +157,14 @@ def _texts_of(nodes: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
             .join(nodes, "node", "left_semi").dropDuplicates(["node"]))
 
 
-def similar_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
+def similar_classes(classes: DataFrame, docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """(src, dst) links between classes (node, doc_id, n_shingles, keys), enough to connect all similar ones."""
+    # Two signatures with the least matches have LEAST_IN_PREFIX of them among this many of their rarest pairs.
+    prefix = min(COORDINATES, COORDINATES - least_matches(percent) + LEAST_IN_PREFIX)
     posted = classes.select("node", F.explode("keys").alias("key"))
     shared = posted.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     # Keys that no other class has are the rarest and take the first places of the prefix.
-    places = F.greatest(F.lit(0), F.size("shared") - (COORDINATES - PREFIX))
+    places = F.greatest(F.lit(0), F.size("shared") - (COORDINATES - prefix))
     postings = (posted.join(shared, "key").groupBy("node")
                 .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("shared"))
                 .select("node", F.explode(F.slice("shared", F.lit(1), places)).alias("p"))
@@ -179,13 +191,17 @@ def similar_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
     links = "src binary, dst binary"
     confirmed = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
                  .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-                 .mapInArrow(_confirm_pairs, links))
-    return confirmed.union(dealt.join(texts, "node").groupBy("crowd", "i", "j").applyInArrow(_link_blocks, links))
+                 .mapInArrow(lambda batches: _confirm_pairs(batches, percent), links))
+    return confirmed.union(dealt.join(texts, "node").groupBy("crowd", "i", "j").applyInArrow(
+        lambda table: _link_blocks(table, percent), links))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    percent: int = SIMILAR_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row.
 
+    Two documents are similar if they share at least ``percent`` of all their shingles.
+
     ``component_id`` is the smallest id that can be reached over links between similar
     documents; the document with that id is the one to keep.
     """
@@ -195,7 +211,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = usable.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     classes = usable.join(first, ["node", "doc_id"]).dropDuplicates(["node"])
 
-    members = connected_components(similar_classes(classes, docs))
+    members = connected_components(similar_classes(classes, docs, percent))
     grouped = first.join(members, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     component = grouped.join(smallest, "component").select("node", "component_id")

@@ -10,6 +10,9 @@ from callsight.llm.jobs import tokenizer_file
 from callsight.operators.prepare import keep_where_computed
 from callsight.session import new_run_dir
 
+# Documents that share this percentage of their shingles are near copies; training needs only one of them.
+NEAR_COPY_PERCENT = 80
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the latest quality policy."""
@@ -20,7 +23,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies, and one row of each id; rows without an id stay."""
-    kept = near_duplicates.near_duplicates(docs).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    groups = near_duplicates.near_duplicates(docs, percent=NEAR_COPY_PERCENT)
+    kept = groups.where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
     chosen = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return chosen.select(docs.columns).union(docs.where("doc_id IS NULL"))
 

@@ -27,6 +27,15 @@ def test_near_duplicates(docs):
                              (7, 7, True), (7, 7, True), (None, None, True), (8, 8, True)])
 
 
+def test_pipeline_drops_copies_from_four_fifths(spark):
+    # One changed word in the middle changes five shingles of 50: 45 of 55 are shared, 82 percent.
+    words = WORDS[:54]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:25] + ["other"] + words[26:]))],
+                                 "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
+    assert near_duplicates.near_duplicates(docs).where("kept").count() == 2
+
+
 def test_repeated_passages(docs):
     found = Counter((r.doc_id, r.n_words, r.n_removed) for r in
                     substring_dedup.remove_repeats(docs.select("doc_id", "text")).collect())
