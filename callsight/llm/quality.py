@@ -38,14 +38,17 @@ RULES = [
     Rule("repeated_lines", "10 * n_dup_lines > 3 * n_lines"),
     Rule("odd_word_length", "word_chars < 2 * n_words OR word_chars > 20 * n_words"),
     Rule("shouting", "2 * n_upper > word_chars"),
+    # By characters, so that one short line said twice doesn't condemn a text of few lines.
+    Rule("repeated_line_text", "10 * dup_line_chars > 3 * word_chars"),
 ]
 
 # Rules that reject a document, by policy version. A published version never changes.
 POLICIES = {
     1: ["too_few_words", "repeated_passages"],
     2: ["too_few_words", "repeated_passages", "symbol_heavy", "repeated_lines", "odd_word_length", "shouting"],
+    3: ["too_few_words", "repeated_passages", "symbol_heavy", "repeated_line_text", "odd_word_length", "shouting"],
 }
-LATEST_POLICY = 2
+LATEST_POLICY = 3
 
 
 def policy_mask(rule_names: list[str]) -> int:
@@ -70,19 +73,25 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     """Measurements of every whole text: one row per document, no shuffle.
 
     ``n_repeat_words`` counts the words inside five-word windows that the text holds
-    more than once; ``n_dup_lines`` the lines with a word that equal an earlier line.
+    more than once; ``n_dup_lines`` the lines with a word that equal an earlier line, and
+    ``dup_line_chars`` the characters of their words.
     Windows are compared by 64-bit hashes within one text.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     df = docs.select(F.col(id_col).alias("doc_id"), text.alias("_text"))
     df = df.withColumn("_words", F.array_remove(F.split("_text", GAP), ""))
     df = df.withColumn("_lines", F.filter(F.split("_text", "\n"), lambda s: s.rlike(r"[^\x20\x09-\x0D]")))
+    distinct_lines = F.array_distinct("_lines")
+    word_chars = F.length(F.array_join("_words", ""))
+    dup_line_chars = F.when(F.size(distinct_lines) < F.size("_lines"), word_chars - F.length(
+        F.regexp_replace(F.array_join(distinct_lines, ""), GAP, ""))).otherwise(F.lit(0))
     df = df.select(
         "doc_id",
         F.size("_words").cast("long").alias("n_words"),
-        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        word_chars.cast("long").alias("word_chars"),
         F.length(F.regexp_replace("_text", f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+        (F.size("_lines") - F.size(distinct_lines)).cast("long").alias("n_dup_lines"),
+        dup_line_chars.cast("long").alias("dup_line_chars"),
         F.size("_lines").cast("long").alias("n_lines"),
         F.length(F.regexp_replace("_text", r"[^A-Z]+", "")).cast("long").alias("n_upper"),
         F.transform("_words", lambda w: F.xxhash64(w)).alias("_hashes"))
@@ -100,7 +109,8 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         F.transform("_at", lambda p, i: F.least(F.lit(WINDOW), F.coalesce(F.get(F.col("_at"), i + 1) - p, F.lit(WINDOW)))),
         F.lit(0), lambda total, n: total + n)
     return df.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                     F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"), "n_lines", "n_upper")
+                     F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"), "n_lines", "n_upper",
+                     "dup_line_chars")
 
 
 def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

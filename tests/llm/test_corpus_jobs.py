@@ -43,6 +43,15 @@ def test_repeated_passages(docs):
                              (7, 2, 0), (None, 200, 200), (8, 6, 0)])
 
 
+def test_short_repeated_line_keeps_a_long_text(spark):
+    long = " ".join(WORDS[:60])
+    docs = spark.createDataFrame([(1, f"Thank you\n{long}\nThank you"), (2, "w0 w1 w2 w3\nw0 w1 w2 w3\nw4 w5")],
+                                 "doc_id long, text string")
+    rows = {r.doc_id: r for r in quality.apply_policy(quality.ledger(docs)).collect()}
+    assert (rows[1].dup_line_chars, rows[1].kept) == (8, True)
+    assert (rows[2].dup_line_chars, rows[2].kept) == (8, False)
+
+
 def test_quality_ledger_and_ablation(docs):
     ledger = quality.ledger(docs)
     rows = {r.doc_id: r for r in ledger.collect()}
