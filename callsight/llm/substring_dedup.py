@@ -82,11 +82,14 @@ def _short(hashes: np.ndarray) -> np.ndarray:
 
 def _messages(hashes: np.ndarray, docs: np.ndarray, batch: int, ranges: int, short: bool) -> pa.Table:
     """One row for each range: this batch's distinct hashes with their smallest document, and which have several."""
+    if not len(hashes):
+        return pa.table({name: pa.array([], pa.int64() if name in ("range", "batch") else pa.binary())
+                         for name in ("range", "batch", "hashes", "docs", "several")})
     order = np.lexsort((docs, _short(hashes), _range_of(hashes, ranges)) if short else (docs, hashes))
     docs, part = docs[order], _range_of(hashes, ranges)[order]
     hashes = _short(hashes)[order] if short else hashes[order]
     new = (hashes[1:] != hashes[:-1]) | (part[1:] != part[:-1])
-    first = np.flatnonzero(np.concatenate([[True], new])) if len(hashes) else np.empty(0, int)
+    first = np.flatnonzero(np.concatenate([[True], new]))
     last = np.append(first[1:], len(hashes)) - 1
     several, hashes, docs = docs[first] != docs[last], hashes[first], docs[first]
     cuts = np.searchsorted(part[first], np.arange(ranges + 1, dtype=np.uint64))

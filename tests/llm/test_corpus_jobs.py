@@ -43,6 +43,13 @@ def test_repeated_passages(docs):
                              (7, 2, 0), (None, 200, 200), (8, 6, 0)])
 
 
+@pytest.mark.parametrize("texts", [["two words", "others"], [" ".join(WORDS[:40]), " ".join(WORDS[40:80])]])
+def test_tables_without_repeated_passages_stay(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_removed) for r in substring_dedup.remove_repeats(docs).collect()}
+    assert found == {i: (text, 0) for i, text in enumerate(texts)}
+
+
 def test_short_repeated_line_keeps_a_long_text(spark):
     long = " ".join(WORDS[:60])
     docs = spark.createDataFrame([(1, f"Thank you\n{long}\nThank you"), (2, "w0 w1 w2 w3\nw0 w1 w2 w3\nw4 w5")],
