@@ -17,6 +17,7 @@ from callsight.llm.components import connected_components
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+SITE = r"(?s)^.*?://[^/?#]*"
 # Links that declare another URL of the same page; each pattern's first group is the target.
 ALIAS_LINKS = [
     r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""",
@@ -34,6 +35,38 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, URL, 2), F.lit(""))
 
 
+def same_form(url: Column) -> Column:
+    """The URL without its fragment and with scheme and host in lower case, so that equal addresses are equal strings."""
+    whole = F.regexp_replace(url, r"(?s)#.*", "")
+    site = F.regexp_extract(whole, SITE, 0)
+    return F.concat(F.translate(site, UPPER, LOWER), F.substr(whole, F.length(site) + 1))
+
+
+def _without_dots(path: Column) -> Column:
+    """A path that starts with ``/`` with its ``.`` and ``..`` steps taken."""
+    def step(done: Column, part: Column) -> Column:
+        return (F.when(part == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))))
+                .when(part == ".", done).otherwise(F.concat(done, F.array(part))))
+
+    parts = F.split(F.substr(path, F.lit(2)), "/")
+    # A last step of dots names a folder, whose path ends with a slash.
+    parts = F.when(path.rlike(r"/\.\.?$"), F.concat(parts, F.array(F.lit("")))).otherwise(parts)
+    return F.concat(F.lit("/"), F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/"))
+
+
+def resolved(target: Column, base: Column) -> Column:
+    """The absolute URL that a link's ``target`` means on the page ``base``, which has no fragment."""
+    site, path = F.regexp_extract(base, SITE, 0), F.regexp_extract(base, URL, 2)
+    folder = F.when(path == "", F.lit("/")).otherwise(F.regexp_replace(path, r"[^/]*$", ""))
+    start, query = F.regexp_extract(target, r"(?s)^[^?#]*", 0), F.regexp_extract(target, r"(?s)\?[^#]*", 0)
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(F.startswith(target, F.lit("//")), F.concat(F.regexp_extract(base, r"^[^:]*:", 0), target))
+            .when(F.startswith(target, F.lit("/")), F.concat(site, _without_dots(start), query))
+            .when(F.startswith(target, F.lit("?")), F.concat(site, path, query))
+            .when(F.startswith(target, F.lit("#")), base)
+            .otherwise(F.concat(site, _without_dots(F.concat(folder, start)), query)))
+
+
 def rules_table(spark: SparkSession, rules: list[tuple[str, str]]) -> DataFrame:
     """(host, path, action) from pairs such as ``("block", "example.com/en/")``.
 
@@ -69,16 +102,14 @@ def match_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
 def alias_edges(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(src, dst) of URLs that redirects or canonical links declare to be one page.
 
-    URLs are compared without their fragment. Relative targets are resolved only if
-    they start with ``/``.
+    URLs are compared in the form that ``same_form`` gives. Relative targets are
+    resolved against the URL of their page.
     """
-    url = F.regexp_replace(F.col(url_col), r"(?s)#.*", "")
     targets = F.array(*[F.regexp_extract(html_col, pattern, 1) for pattern in ALIAS_LINKS])
-    links = pages.where(F.col(html_col).isNotNull()).select(url.alias("src"), F.explode(targets).alias("target"))
-    site = F.regexp_extract("src", r"(?s)^(.*?://[^/?#]*)", 1)
-    target = F.when(F.col("target").rlike(r"^/(?!/)"), F.concat(site, "target")).otherwise(F.col("target"))
-    return links.select("src", F.regexp_replace(target, r"(?s)#.*", "").alias("dst")).where(
-        F.contains(F.col("dst"), F.lit("://")) & (F.col("src") != F.col("dst"))).distinct()
+    links = pages.where(F.col(html_col).isNotNull()).select(
+        same_form(F.col(url_col)).alias("src"), F.explode(targets).alias("target")).where("target != ''")
+    return links.select("src", same_form(resolved(F.col("target"), F.col("src"))).alias("dst")).where(
+        F.contains(F.col("src"), F.lit("://")) & F.contains(F.col("dst"), F.lit("://")) & (F.col("src") != F.col("dst"))).distinct()
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -90,7 +121,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     Pages that no rule reaches are allowed.
     """
     url = F.col(url_col)
-    judged = pages.select(F.col(id_col).alias("page_id"), F.regexp_replace(url, r"(?s)#.*", "").alias("url"),
+    judged = pages.select(F.col(id_col).alias("page_id"), same_form(url).alias("url"),
                           host_of(url).alias("host"), path_of(url).alias("path"))
     judged = judged.join(match_rules(judged, rules), ["host", "path"], "left")
 

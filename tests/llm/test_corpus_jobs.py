@@ -80,6 +80,21 @@ def test_url_rules_reach_aliases(spark):
                      5: (None, "allow"), 6: ("c.net/es/", "allow"), 7: (None, "block")}
 
 
+def test_relative_links_reach_aliases(spark):
+    targets = {"//b.net/x": "http://b.net/x", "next.html": "http://a.org/d/e/next.html", "?id=3": "http://a.org/d/e/p?id=3",
+               "../x": "http://a.org/d/x", "../../../x?u=/../y#z": "http://a.org/x?u=/../y", "/./x/..": "http://a.org/",
+               "HTTPS://B.net/X": "https://b.net/X", "./": "http://a.org/d/e/", "mailto:x": None, "#top": None}
+    pages = spark.createDataFrame([(f"HTTP://A.org/d/e/p?q={i}", f'<link rel="canonical" href="{target}">')
+                                   for i, target in enumerate(targets)], "url string, html string")
+    found = {r.src: r.dst for r in url_filter.alias_edges(pages).collect()}
+    assert found == {f"http://a.org/d/e/p?q={i}": url for i, url in enumerate(targets.values()) if url}
+
+    pages = spark.createDataFrame([(1, "http://A.org/es/x", None), (2, "http://a.ORG/1", '<link rel="canonical" href="es/x">'),
+                                   (3, "http://a.org", '<link rel="canonical" href="es/x">')], "page_id long, url string, html string")
+    judged = url_filter.judge_urls(pages, url_filter.rules_table(spark, [("block", "org/es/")]))
+    assert {r.page_id: r.verdict for r in judged.collect()} == {1: "block", 2: "block", 3: "block"}
+
+
 def test_stages_keep_the_columns_of_documents(spark, docs):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         result = stage(spark, docs, "")
