@@ -33,3 +33,16 @@ def stream_sessions(turns: DataFrame, gap: str = "30 minutes", lateness: str = "
         F.array_min(F.transform("_msgs", lambda m: m["channel"])).alias("channel"),
         F.size("_msgs").cast("int").alias("n_turns"),
         F.array_join(lines, "\n").alias("transcript"))
+
+
+def with_open_sessions(emitted: DataFrame, turns: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """All sessions of a feed that has ended: those a stream emitted, and those it still held open.
+
+    ``turns`` holds every message of the feed. No further message can extend the open
+    sessions, so they are assembled as they stand.
+    """
+    done = emitted.select(F.col("session_id").alias("_session"), F.col("started_at").alias("_start"), F.lit(True).alias("_done"))
+    every = stream_sessions(turns, gap)
+    # Spark would push an anti join below the aggregation, where windows aren't merged yet, and leave parts of sessions.
+    joined = every.join(done, F.col("session_id").eqNullSafe(F.col("_session")) & (F.col("started_at") == F.col("_start")), "left")
+    return emitted.unionByName(joined.where(F.col("_done").isNull()).select(every.columns))
