@@ -1,6 +1,7 @@
 """Finding credentials in texts, with a random forest that sorts out false alarms.
 
-Any long word with digits may be a key, a checksum or an order number. What tells them
+Any long word may be a key, a checksum or an order number, and what follows a name such
+as ``password`` or an assignment may be a credential whatever its length. What tells them
 apart is how they look and where they stand. Candidates are described by their length,
 their changes between kinds of characters, the share of them that reads like words, the
 path of their document and the words before them. A random forest learned from labelled
@@ -22,11 +23,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GAP = r"[\x20\x09-\x0D]+"
-LEAST_LENGTH = 16
+# Texts are cut into words at blanks, and where names and values stand side by side without any.
+NAME = r"[A-Za-z_][\w.-]{0,60}"
+BREAKS = "|".join([
+    GAP,
+    r"(?<=[,;&|?{(\[])(?=[\"'`])",
+    rf"(?<=[,;&|?])(?={NAME}[=:])",
+    # Elsewhere separators may belong to a password.
+    r"(?<=[,;|])(?<=[A-Za-z0-9+/=_-]{16}[,;|])",
+    rf"(?<=[=:])(?=[^\s=:])(?!//)(?<=(?:^|[\s,;&|?{{(\[\"'`]){NAME}[\"'`]?[=:])"])
+LONG = "[!-~]{16}"
+ASSIGNED = "[=:]>?$"
+# The longest customary passphrases have this many words.
+PHRASE = 24
 # Labelled findings used for learning: at most about this many.
 TRAINING_FINDINGS = 20_000
 EDGES = "\"'`,.;:()[]{}<>#$%&*|!?="
-KEY_WORDS = r"(?i)key|token|secret|passw|pwd|auth|credential|bearer"
+KEY_WORDS = r"(?i)key|token|secret|passw|passphrase|passcode|pwd|auth|credential|bearer"
 HASH_WORDS = r"(?i)commit|sha|md5|checksum|digest|etag|revision|hash|uuid|order|card|id$"
 TRIAL_PATHS = r"(?i)test|example|sample|fixture|mock"
 FEATURES = ["length", "transitions", "digits", "uppers", "hexadecimal", "distinct", "readable",
@@ -34,23 +47,29 @@ FEATURES = ["length", "transitions", "digits", "uppers", "hexadecimal", "distinc
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """(doc_id, word, finding, before, quoted, path): long words with a digit, and the two words before each."""
+    """(doc_id, word, finding, before, quoted, path): long words and possible values, and the two words before each."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(path_col).alias("path"),
-                       F.split(F.coalesce(F.col(text_col), F.lit("")), GAP).alias("words"))
-    at = F.filter(F.sequence(F.lit(0), F.size("words") - 1),
-                  lambda i: (F.length(F.get("words", i)) >= LEAST_LENGTH) & F.get("words", i).rlike("[0-9]"))
+                       F.array_remove(F.split(F.coalesce(F.col(text_col), F.lit("")), BREAKS), "").alias("words"))
+
+    def before(i: Column) -> Column:
+        return F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1))
+
+    # One look at each word finds the few places where the closer tests are worth their time.
+    signs = F.filter(F.sequence(F.lit(0), F.size("words")), lambda i: F.get("words", i).rlike(f"{KEY_WORDS}|{ASSIGNED}|{LONG}"))
+    rows = rows.withColumn("places", F.array_distinct(F.flatten(F.transform(signs, lambda i: F.array(i, i + 1, i + 2)))))
+    at = F.filter("places", lambda i: F.get("words", i).isNotNull() & (
+        F.get("words", i).rlike(LONG) | before(i).rlike(f"{KEY_WORDS}|{ASSIGNED}")))
     # Each row gets the few words it needs, not a copy of its whole text.
     near = F.transform(at, lambda i: F.struct(
-        i.alias("word"), F.get("words", i).alias("whole"),
-        F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1)).alias("before")))
+        i.alias("word"), F.get("words", i).alias("whole"), before(i).alias("before"),
+        F.when(F.get("words", i).rlike("^[\"'`]") & F.get("words", i - 1).rlike(ASSIGNED),
+               F.array_join(F.slice("words", i + 1, F.lit(PHRASE)), " ")).alias("value")))
     rows = rows.select("doc_id", "path", F.inline(near))
-    whole = F.col("whole")
-    # "key=value" in one word: the name goes to the words before.
-    name = F.regexp_extract(whole, r"^([A-Za-z_.-]{2,40}[=:])[\"']?[^\"'=:]{12,}", 1)
-    finding = F.btrim(F.substr(whole, F.length(name) + 1), F.lit(EDGES))
-    found = rows.select("doc_id", "word", finding.alias("finding"), F.concat_ws(" ", "before", name).alias("before"),
-                        whole.rlike("[\"'`]").alias("quoted"), "path")
-    return found.where(F.length("finding") >= LEAST_LENGTH)
+    # A quoted value is taken up to its closing quote, blanks included.
+    phrase = F.coalesce(F.regexp_extract("value", r"^([\"'`])(.*?)\1", 2), F.lit(""))
+    finding = F.when(phrase != "", phrase).otherwise(F.btrim("whole", F.lit(EDGES)))
+    return rows.select("doc_id", "word", finding.alias("finding"), "before",
+                       F.col("whole").rlike("[\"'`]").alias("quoted"), "path").where("finding != ''")
 
 
 def describe(found: DataFrame) -> DataFrame:
@@ -67,7 +86,7 @@ def describe(found: DataFrame) -> DataFrame:
         "distinct": F.size(F.array_distinct(F.split(word, ""))) / length,
         "readable": 1 - share(r"(?<![a-z])[A-Z]?[b-df-hj-np-tv-z]*+[aeiou][a-z]{3,}"),
         "after_key_word": F.col("before").rlike(KEY_WORDS), "after_hash_word": F.col("before").rlike(HASH_WORDS),
-        "assigned": F.col("before").rlike("[=:]$"), "quoted": F.col("quoted"),
+        "assigned": F.col("before").rlike(ASSIGNED), "quoted": F.col("quoted"),
         "trial_path": F.coalesce(F.col("path").rlike(TRIAL_PATHS), F.lit(False))}
     return found.withColumns({f"f_{name}": values[name].cast("double") for name in FEATURES})
 

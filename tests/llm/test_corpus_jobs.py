@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from callsight.llm import near_duplicates, quality, substring_dedup, url_filter
+from callsight.llm import near_duplicates, quality, secrets, substring_dedup, url_filter
 
 WORDS = [f"w{i}" for i in range(200)]
 
@@ -95,6 +95,19 @@ def test_relative_links_reach_aliases(spark):
     assert {r.page_id: r.verdict for r in judged.collect()} == {1: "block", 2: "block", 3: "block"}
 
 
+def test_candidates_for_credentials(spark):
+    # All credentials are made up for this test.
+    texts = {"my password: Tr0ub4dor&3 ok": {"Tr0ub4dor&3"}, "see QwErTyUiOpAsDfGhJk here": {"QwErTyUiOpAsDfGhJk"},
+             '{"api_key":"abcDEF,12","pin":4711,"secret":"zz;y!"}': {"abcDEF,12", "4711", "zz;y!"},
+             "token=abc&pwd=x,y": {"abc", "x,y"}, "a1b2c3d4e5f6a7b8,b1b2c3d4e5f6a7b8": {"a1b2c3d4e5f6a7b8", "b1b2c3d4e5f6a7b8"},
+             'passphrase = "correct horse battery"': {"correct horse battery"}, "nothing to see": set(), None: set()}
+    docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], "doc_id long, text string, source string")
+    rows = secrets.candidates(docs).collect()
+    for i, (text, expected) in enumerate(texts.items()):
+        assert expected <= {r.finding for r in rows if r.doc_id == i}, text
+    assert not [r for r in rows if r.doc_id in (6, 7)]
+
+
 def test_stages_keep_the_columns_of_documents(spark, docs):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         result = stage(spark, docs, "")
