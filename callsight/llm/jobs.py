@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsight.llm import byte_bpe, near_duplicates, neighbours, packing, private_data, quality, substring_dedup, toxicity, url_filter
+from callsight.llm import (
+    byte_bpe, fill_in_middle, filter_audit, near_duplicates, neighbours, packing, private_data, quality, substring_dedup,
+    token_automaton, toxicity, url_filter,
+)
 
 # Sites and sections that a crawl may or may not use.
 URL_RULES = [
@@ -84,3 +87,26 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and round-trip digests of every document."""
     return byte_bpe.token_digests(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Form, cuts and digests of every document's fill-in-the-middle example, and of the text restored from it."""
+    rows = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"), seed=1, plain_percent=10, spm_percent=20)
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return rows.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def automaton_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of every document, with digests of its ids and of the text that they decode to."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    encoded = token_automaton.encode_texts(_table(spark, folder, "documents"), path)
+    return token_automaton.decode_ids(encoded, path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from the documents of each language, in all orders."""
+    return filter_audit.audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
