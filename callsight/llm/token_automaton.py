@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Remembered words per Python worker; the memory starts anew when it is full.
-CACHE_WORDS = 800_000
+CACHE_WORDS = 400_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -142,9 +142,19 @@ class TokenAutomaton:
             state = self.after[ids[-1]] if ids else 0
         return ids
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The labels of the ids, put together."""
-        return b"".join(map(self.labels.__getitem__, ids))
+
+def _vocabulary(parts: dict) -> tuple[dict[bytes, int], dict[str, int]]:
+    """(id by bytes of each ordinary token, id by text of each special token) of a parsed definition."""
+    letters = byte_letters()
+    special = {token["content"]: token["id"] for token in parts["added_tokens"]}
+    ordinary = {token: i for token, i in parts["model"]["vocab"].items() if token not in special}
+    return {bytes(map(letters.__getitem__, token)): i for token, i in ordinary.items()}, special
+
+
+def arc_labels(definition: str) -> dict[int, bytes]:
+    """What each id stands for."""
+    ordinary, special = _vocabulary(json.loads(definition))
+    return {i: token for token, i in ordinary.items()} | {i: token.encode() for token, i in special.items()}
 
 
 class TextEncoder(dict):
@@ -153,16 +163,10 @@ class TextEncoder(dict):
     def __init__(self, definition: str, special_as_text: bool = False):
         super().__init__()
         parts = json.loads(definition)
-        letters = byte_letters()
+        vocabulary, special = _vocabulary(parts)
         ids = parts["model"]["vocab"]
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in parts["model"]["merges"]]
-        special = {token["content"]: token["id"] for token in parts["added_tokens"]}
-        self.automaton = TokenAutomaton({bytes(map(letters.__getitem__, token)): i for token, i in ids.items() if token not in special},
-                                        [(ids[u], ids[v]) for u, v in pairs])
-        labels = self.automaton.labels
-        labels += [b""] * (max(special.values(), default=-1) + 1 - len(labels))
-        for token, i in special.items():
-            labels[i] = token.encode()
+        self.automaton = TokenAutomaton(vocabulary, [(ids[u], ids[v]) for u, v in pairs])
         self.special = {} if special_as_text else special
         self.cut_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split if self.special else None
         self.pre_tokens = regex.compile(PATTERN).findall
@@ -239,10 +243,10 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = _definition(encoded, tokenizer_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _encoder(definition.value).automaton
+        label = arc_labels(definition.value).__getitem__
         for batch in batches:
             lists = batch.column("ids")
-            texts = [automaton.decode(ids.values.to_numpy().tolist() if ids.is_valid else []).decode("utf-8", "replace")
+            texts = [b"".join(map(label, ids.values.to_numpy().tolist() if ids.is_valid else [])).decode("utf-8", "replace")
                      for ids in lists]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(texts, pa.string())],
                                              names=["doc_id", "ids", "text"])
