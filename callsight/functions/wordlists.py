@@ -1,17 +1,23 @@
-"""Word lists and the taxonomy as lookup values evaluated once per query.
+"""Word lists and the taxonomy as lookup values that travel with the query.
 
 The text operators look words up in small dimension tables: function words
-per language, a glossary, a sentiment lexicon and the topic taxonomy. Each is
-reduced by Spark to a single value (an array or a map) in a scalar subquery.
-Spark runs that subquery once per query and ships the value to every task with
-the plan, like a broadcast, so the transcripts themselves are never shuffled or
-joined. The subquery carries its own size check: if a list grows past
-``max_entries`` the query fails with a clear message instead of shipping an
-unbounded value to every task.
+per language, a glossary, a sentiment lexicon and the topic taxonomy.
+
+Lists that are searched for every word of a text become a :class:`WordLookup`: Spark
+reduces the table to its distinct entries, and these are laid out as a hash table in a
+constant of the plan. A Spark map is searched from its start, so the time for a word would
+otherwise grow with the list. The short lists of topics and function words are single values
+(an array or a map) from a scalar subquery, which Spark runs once per query.
+
+Either way the values reach every task with the plan, like a broadcast, so the transcripts
+themselves are never shuffled or joined. A list with more than ``max_entries`` entries fails
+the job with a clear message instead of being shipped to every task.
 """
 
 from __future__ import annotations
 
+import json
+import zlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +26,7 @@ from pyspark.sql import functions as F
 from callsight.functions.text import letter_tokens, normalized_word
 
 # Default bound on the entries of any one lookup list shipped to tasks.
-DEFAULT_MAX_ENTRIES = 50_000
+DEFAULT_MAX_ENTRIES = 500_000
 
 NOT_APPLICABLE = "N/A"
 UNKNOWN_LANGUAGE = "unknown"
@@ -40,6 +46,26 @@ def _scalar(df: DataFrame) -> Column:
     return df.scalar()
 
 
+class WordLookup:
+    """A hash table from words to values, as a constant that lambdas over tokens can use.
+
+    Words are dealt by their CRC-32 into buckets of about eight, so finding one takes the
+    same time in lists of any length.
+    """
+
+    def __init__(self, entries: dict[str, object], value_type: str):
+        self.size = 1 << (len(entries) // 8).bit_length()
+        buckets: list[dict[str, object]] = [{} for _ in range(self.size)]
+        for word, value in entries.items():
+            buckets[zlib.crc32(word.encode()) % self.size][word] = value
+        # Spark evaluates the constant expression once, when it plans the query.
+        self.buckets = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{value_type}>>")
+
+    def __getitem__(self, word: Column) -> Column:
+        """The word's value, or NULL."""
+        return F.element_at(F.get(self.buckets, F.crc32(word.cast("binary")) % self.size), word)
+
+
 @dataclass
 class TextResources:
     """The lookup tables of the default text operators.
@@ -55,7 +81,7 @@ class TextResources:
     taxonomy: DataFrame | None = None
     max_entries: int = DEFAULT_MAX_ENTRIES
     max_languages: int = 500
-    _language_codes: list[str] | None = field(default=None, init=False, repr=False)
+    _fetched: dict[str, list] = field(default_factory=dict, init=False, repr=False)
 
     def __post_init__(self):
         # The lists are small and size-checked, so each is read as a single
@@ -68,6 +94,16 @@ class TextResources:
         if self.taxonomy is not None:
             self.taxonomy = self.taxonomy.coalesce(1)
 
+    def _entries(self, name: str, entries: DataFrame) -> list:
+        """The rows of a list, fetched to the driver once and only if it is within the bound."""
+        if name not in self._fetched:
+            rows = entries.limit(self.max_entries + 1).collect()
+            if len(rows) > self.max_entries:
+                raise ValueError(f"lookup list '{name}' has more than {self.max_entries} entries; "
+                                 "raise max_entries or supply a model instead")
+            self._fetched[name] = rows
+        return self._fetched[name]
+
     # ---- function words ------------------------------------------------
     def _stop_pairs(self) -> DataFrame:
         return (self.stop_words
@@ -75,29 +111,23 @@ class TextResources:
                 .where(F.col("word") != "")
                 .distinct())
 
-    def stop_word_languages(self) -> Column:
-        """map<word, array<lang>>: the languages whose list holds each word."""
-        by_word = self._stop_pairs().groupBy("word").agg(
-            F.sort_array(F.collect_set("lang")).alias("langs"))
-        value = by_word.agg(
-            _bounded(F.map_from_entries(F.collect_list(F.struct("word", "langs"))),
-                     F.count(F.lit(1)), "stop_words", self.max_entries))
-        return _scalar(value)
+    def stop_word_languages(self) -> WordLookup:
+        """Each function word's languages, sorted."""
+        languages: dict[str, list[str]] = {}
+        for row in self._entries("stop_words", self._stop_pairs()):
+            if row["lang"] is not None:
+                languages.setdefault(row["word"], []).append(row["lang"])
+        return WordLookup({word: sorted(langs) for word, langs in languages.items()}, "array<string>")
 
     def language_codes(self) -> list[str]:
         """Sorted codes of the languages that have function words.
 
-        Fetched once to the driver (a handful of values, size-checked) so that
-        the per-language hit counts unroll into separate expressions over one
-        shared array of hits.
+        The hits of each are counted by an expression of its own, so their number is bounded.
         """
-        if self._language_codes is None:
-            rows = (self.stop_words.where(F.col("lang").isNotNull())
-                    .select("lang").distinct().limit(self.max_languages + 1).collect())
-            if len(rows) > self.max_languages:
-                raise ValueError(f"stop_words has more than {self.max_languages} languages")
-            self._language_codes = sorted(r["lang"] for r in rows)
-        return self._language_codes
+        codes = {row["lang"] for row in self._entries("stop_words", self._stop_pairs())} - {None}
+        if len(codes) > self.max_languages:
+            raise ValueError(f"stop_words has more than {self.max_languages} languages")
+        return sorted(codes)
 
     def english_stop_words(self) -> Column:
         """Sorted array of English function words."""
@@ -114,8 +144,8 @@ class TextResources:
         return _scalar(value)
 
     # ---- glossary ------------------------------------------------------
-    def glossary_by_language(self) -> Column:
-        """map<lang, map<word, english word>>, plus an entry for 'unknown'.
+    def glossary_words(self) -> WordLookup:
+        """The English word for each ``language:word``, also with 'unknown' as the language.
 
         A source word with several English words maps to the alphabetically
         first. For text of unknown language a word takes the entry of the first
@@ -129,50 +159,39 @@ class TextResources:
                            normalized_word("src_word").alias("word"),
                            normalized_word("en_word").alias("en"))
                    # Only letter words can ever match a letter run of the text.
-                   .where(F.col("word").rlike(r"^\p{L}+$"))
+                   .where(F.col("lang").isNotNull() & F.col("word").rlike(r"^\p{L}+$"))
                    .groupBy("lang", "word").agg(F.min("en").alias("en")))
-        unknown = (entries.groupBy("word")
-                   .agg(F.min_by("en", "lang").alias("en"))
-                   .select(F.lit(UNKNOWN_LANGUAGE).alias("lang"), "word", "en"))
-        per_lang = (entries.unionByName(unknown)
-                    .groupBy("lang")
-                    .agg(F.map_from_entries(F.collect_list(F.struct("word", "en"))).alias("words"),
-                         F.count(F.lit(1)).alias("n")))
-        value = per_lang.agg(
-            _bounded(F.map_from_entries(F.collect_list(F.struct("lang", "words"))),
-                     F.sum("n"), "glossary", self.max_entries))
-        return _scalar(value)
+        words: dict[str, str] = {}
+        for row in sorted(self._entries("glossary", entries), key=lambda r: r["lang"]):
+            if row["en"] is not None:
+                words[f"{row['lang']}:{row['word']}"] = row["en"]
+                words.setdefault(f"{UNKNOWN_LANGUAGE}:{row['word']}", row["en"])
+        return WordLookup(words, "string")
 
     # ---- sentiment lexicon ---------------------------------------------
-    def polarity(self) -> Column:
-        """map<word, int>: +1 positive, -1 negative.
+    def _words_by_kind(self) -> dict[str, set[str]]:
+        if self.sentiment_words is None:
+            raise ValueError("sentiment scoring needs sentiment_words")
+        rows = self.sentiment_words.select(normalized_word("word").alias("word"),
+                                           F.lower(F.trim("kind")).alias("kind")).distinct()
+        kinds: dict[str, set[str]] = {"positive": set(), "negative": set(), "negator": set()}
+        for row in self._entries("sentiment_words", rows):
+            if row["word"] is not None and row["kind"] in kinds:
+                kinds[row["kind"]].add(row["word"])
+        return kinds
+
+    def polarity(self) -> WordLookup:
+        """+1 for positive words, -1 for negative ones.
 
         A word listed both positive and negative counts as neither.
         """
-        if self.sentiment_words is None:
-            raise ValueError("sentiment scoring needs sentiment_words")
-        kinds = (self.sentiment_words
-                 .select(normalized_word("word").alias("word"), F.lower(F.trim("kind")).alias("kind"))
-                 .where(F.col("kind").isin("positive", "negative"))
-                 .groupBy("word")
-                 .agg(F.collect_set("kind").alias("kinds"))
-                 .where(F.size("kinds") == 1)
-                 .select("word", F.when(F.col("kinds")[0] == "positive", 1).otherwise(-1).alias("sign")))
-        value = kinds.agg(
-            _bounded(F.map_from_entries(F.collect_list(F.struct("word", "sign"))),
-                     F.count(F.lit(1)), "sentiment_words", self.max_entries))
-        return _scalar(value)
+        kinds = self._words_by_kind()
+        return WordLookup({word: 1 for word in kinds["positive"] - kinds["negative"]}
+                          | {word: -1 for word in kinds["negative"] - kinds["positive"]}, "int")
 
-    def negators(self) -> Column:
-        """Sorted array of negation words, which flip the polarity of the next word."""
-        if self.sentiment_words is None:
-            raise ValueError("sentiment scoring needs sentiment_words")
-        words = (self.sentiment_words
-                 .where(F.lower(F.trim("kind")) == "negator")
-                 .select(normalized_word("word").alias("word")))
-        value = words.agg(_bounded(F.sort_array(F.collect_set("word")), F.count(F.lit(1)),
-                                   "sentiment_words", self.max_entries))
-        return _scalar(value)
+    def negators(self) -> WordLookup:
+        """-1 for each negation word, which flips the polarity of the next word."""
+        return WordLookup({word: -1 for word in self._words_by_kind()["negator"]}, "int")
 
     # ---- taxonomy ------------------------------------------------------
     def _require_taxonomy(self) -> DataFrame:

@@ -22,7 +22,7 @@ from callsight.functions.text import (
     letter_runs_and_gaps, letter_tokens, ratio_in_hundredths,
 )
 from callsight.functions.wordlists import (
-    ENGLISH, NOT_APPLICABLE, UNKNOWN_LANGUAGE, TextResources,
+    ENGLISH, NOT_APPLICABLE, UNKNOWN_LANGUAGE, TextResources, WordLookup,
 )
 
 
@@ -44,12 +44,12 @@ def with_lookups(df: DataFrame, lookups: dict[str, Column], build) -> DataFrame:
 
 
 # ---- language ---------------------------------------------------------
-def language_hits(tokens: Column, word_languages: Column) -> Column:
+def language_hits(tokens: Column, word_languages: WordLookup) -> Column:
     """For each token found in a function-word list, the list's language.
 
     A word listed for two languages yields both.
     """
-    return F.flatten(F.transform(tokens, lambda t: F.coalesce(F.element_at(word_languages, t), empty_strings())))
+    return F.flatten(F.transform(tokens, lambda t: F.coalesce(word_languages[t], empty_strings())))
 
 
 def language_of_hits(hits: Column, languages: list[str]) -> Column:
@@ -74,32 +74,29 @@ def detect_language(df: DataFrame, res: TextResources, text: str = "transcript",
     Tokens are the lower-cased letter runs; each language's hits are the
     tokens in its word list. Ignores any declared language column.
     """
-    codes = res.language_codes()
-    return with_lookups(df, {"_word_langs": res.stop_word_languages()}, lambda d: (
-        d.withColumn("_lang_hits", language_hits(letter_tokens(text), F.col("_word_langs")))
-         .withColumn(out, language_of_hits(F.col("_lang_hits"), codes))
-         .drop("_lang_hits")))
+    return (df.withColumn("_lang_hits", language_hits(letter_tokens(text), res.stop_word_languages()))
+            .withColumn(out, language_of_hits(F.col("_lang_hits"), res.language_codes()))
+            .drop("_lang_hits"))
 
 
 # ---- translation ------------------------------------------------------
-def glossary_translation(text: Column, lang: Column, glossaries: Column) -> Column:
+def glossary_translation(text: Column, lang: Column, glossary: WordLookup) -> Column:
     """Word-for-word translation of ``text`` from ``lang`` into English.
 
     Letter runs found in the language's glossary are replaced by their
     English word; all other runs (unknown words, spaces, punctuation, line
     breaks, speaker-tag colons) are kept as they are.
     """
-    words = F.element_at(glossaries, lang)
     runs, gaps = letter_runs_and_gaps(text)
-    translated = F.concat(F.transform(runs, lambda r: F.coalesce(F.element_at(words, F.lower(r)), r)),
+    translated = F.concat(F.transform(runs, lambda r: F.coalesce(glossary[F.concat(lang, F.lit(":"), F.lower(r))], r)),
                           F.array(F.lit("")))
     # gaps has one piece more than runs; the padded "" pairs with the last gap.
     return F.array_join(F.zip_with(gaps, translated, lambda g, w: F.concat(g, w)), "")
 
 
-def translation(text: Column, lang: Column, glossaries: Column) -> Column:
+def translation(text: Column, lang: Column, glossary: WordLookup) -> Column:
     """``text`` itself when ``lang`` is 'en', else its glossary translation."""
-    return F.when(lang == ENGLISH, text).otherwise(glossary_translation(text, lang, glossaries))
+    return F.when(lang == ENGLISH, text).otherwise(glossary_translation(text, lang, glossary))
 
 
 def translate_non_english(df: DataFrame, res: TextResources, text: str = "transcript",
@@ -110,15 +107,14 @@ def translate_non_english(df: DataFrame, res: TextResources, text: str = "transc
     English rows pass unchanged; every other language, 'unknown' included,
     is translated word for word with the glossary.
     """
-    return with_lookups(df, {"_glossaries": res.glossary_by_language()}, lambda d: d.withColumn(
-        out, translation(F.col(text), F.col(lang), F.col("_glossaries"))))
+    return df.withColumn(out, translation(F.col(text), F.col(lang), res.glossary_words()))
 
 
 # ---- sentiment --------------------------------------------------------
-def signed_hits(tokens: Column, polarity: Column, negators: Column) -> Column:
+def signed_hits(tokens: Column, polarity: WordLookup, negators: WordLookup) -> Column:
     """Per token: +1 / -1 for a lexicon word (flipped right after a negator), else 0."""
-    return F.transform(tokens, lambda t, i: F.coalesce(F.element_at(polarity, t), F.lit(0)) * F.when(
-        (i > 0) & F.array_contains(negators, F.element_at(tokens, i)), F.lit(-1)).otherwise(F.lit(1)))
+    return F.transform(tokens, lambda t, i: F.coalesce(
+        polarity[t] * F.when(i > 0, F.coalesce(negators[F.element_at(tokens, i)], F.lit(1))).otherwise(F.lit(1)), F.lit(0)))
 
 
 def sentiment_of_counts(positive: Column, negative: Column) -> Column:
@@ -130,14 +126,12 @@ def sentiment_of_counts(positive: Column, negative: Column) -> Column:
 
 def with_sentiment(df: DataFrame, res: TextResources, tokens: str, out: str = "sentiment") -> DataFrame:
     """Add ``out`` from an existing column of lower-cased tokens."""
-    lookups = {"_polarity": res.polarity(), "_negators": res.negators()}
-    return with_lookups(df, lookups, lambda d: (
-        d.withColumn("_signed", signed_hits(F.col(tokens), F.col("_polarity"), F.col("_negators")))
-         .withColumn("_pos", F.size(F.filter("_signed", lambda s: s > 0)))
-         .withColumn("_neg", F.size(F.filter("_signed", lambda s: s < 0)))
-         .withColumn(out, F.when(F.col(tokens).isNull(), F.lit(None).cast("double"))
-                     .otherwise(sentiment_of_counts(F.col("_pos"), F.col("_neg"))))
-         .drop("_signed", "_pos", "_neg")))
+    return (df.withColumn("_signed", signed_hits(F.col(tokens), res.polarity(), res.negators()))
+            .withColumn("_pos", F.size(F.filter("_signed", lambda s: s > 0)))
+            .withColumn("_neg", F.size(F.filter("_signed", lambda s: s < 0)))
+            .withColumn(out, F.when(F.col(tokens).isNull(), F.lit(None).cast("double"))
+                        .otherwise(sentiment_of_counts(F.col("_pos"), F.col("_neg"))))
+            .drop("_signed", "_pos", "_neg"))
 
 
 def score_sentiment(df: DataFrame, res: TextResources, text: str = "translated_transcript",
