@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsight.functions.wordlists import TextResources
-from callsight.operators.enrich import enrich
+from callsight.operators.enrich import ENRICHED_COLUMNS, enrich, enrich_text
+from callsight.operators.prepare import MIN_TRANSCRIPT_CHARS
+from callsight.sources.buckets import BUCKET, BucketedTable
 
 IMAGE_COLUMNS = ["date_created", "language", "country", "product", "category", "damage_type",
                  "transcript"]
@@ -72,3 +74,51 @@ def apply_changes(processed: DataFrame, changes: DataFrame, res: TextResources,
     untouched = processed.join(latest.select(key), key, "left_anti")
     fresh = enrich(upserted_rows(latest, key), res)
     return untouched.unionByName(fresh.select(*processed.columns))
+
+
+ROW_COLUMNS = ["interaction_id", "date_created", "language", "country", "product", "category",
+               "damage_type", "transcript", "loaded_at", *ENRICHED_COLUMNS]
+
+
+def change_outcomes(events: DataFrame, res: TextResources) -> DataFrame:
+    """Per interaction: its latest event's sequence, whether a row exists, and that row."""
+    latest = latest_events(events)
+    rows = latest.select(
+        "interaction_id", "sequence",
+        (F.col("action").isin("INSERT", "UPDATE")
+         & (F.length("transcript") > MIN_TRANSCRIPT_CHARS)).alias("present"),
+        "date_created", "language", "country", "product", "category", "damage_type", "transcript",
+        F.col("changed_at").alias("loaded_at"))
+    return enrich_text(rows, res)
+
+
+# ---- the stored table ---------------------------------------------------------
+def store_processed(enriched: DataFrame, table: BucketedTable) -> None:
+    """Store enriched rows as the table that :func:`apply_to_table` keeps up to date."""
+    table.replace(enriched.select(*ROW_COLUMNS, F.lit(None).cast("long").alias("sequence"), F.lit(True).alias("present")))
+
+
+def apply_to_table(table: BucketedTable, changes: DataFrame, res: TextResources) -> list[int]:
+    """Bring the stored table up to date with the change feed; return the buckets it rewrote.
+
+    The table remembers the sequence of the last event applied to each interaction, also where that
+    event left no row. Events up to it are skipped, so a repeated or late feed changes nothing.
+    Only changed interactions are enriched, and only their buckets are read in full.
+    """
+    latest = latest_events(changes)
+    applied = (table.read().where(F.col("sequence").isNotNull())
+               .select("interaction_id", F.col("sequence").alias("_applied")))
+    # Checkpointed, as it is used three times and the table changes underneath.
+    fresh = (latest.join(applied, "interaction_id", "left")
+             .where(F.col("_applied").isNull() | (F.col("sequence") > F.col("_applied")))
+             .drop("_applied").checkpoint())
+    buckets = sorted(row[0] for row in table.with_bucket(fresh).select(BUCKET).distinct().collect())
+    if buckets:
+        untouched = table.read(buckets).join(fresh.select("interaction_id"), "interaction_id", "left_anti")
+        table.replace(untouched.unionByName(change_outcomes(fresh, res)), buckets)
+    return buckets
+
+
+def current_rows(table: BucketedTable) -> DataFrame:
+    """The enriched interactions that the table holds now."""
+    return table.read().where("present").select(*ROW_COLUMNS)

@@ -18,7 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsight.functions.text import exact_mean_score, first_day_of_month, monday_on_or_before
+from callsight.functions.text import (
+    exact_mean_score, first_day_of_month, mean_in_hundredths, monday_on_or_before, to_hundredths,
+)
 from callsight.operators.prepare import keep_where_computed
 
 NEGATIVE_THRESHOLD = -0.25
@@ -291,3 +293,35 @@ def model_call_estimate(df: DataFrame, text: str = "transcript") -> DataFrame:
                  F.sum(F.when(is_en, F.lit(3)).otherwise(F.lit(4))).cast("bigint").alias("n_model_calls"),
                  F.coalesce(F.sum(F.when(~is_en, F.length(text))), F.lit(0)).cast("bigint")
                  .alias("translate_chars")))
+
+
+# Each dashboard report with the columns that it groups by.
+DASHBOARD = {
+    "topic": ("primary_topic", None),
+    "subtopic": ("primary_topic", "secondary_topic"),
+    "month": ("month", None),
+    "month_topic": ("month", "primary_topic"),
+    "sentiment_class": ("class", None),
+    "language": ("original_language", None),
+    "language_topic": ("original_language", "primary_topic"),
+}
+
+
+def dashboard(processed: DataFrame) -> DataFrame:
+    """All dashboard reports in one table, from one scan of the processed interactions.
+
+    The rows are first counted for each combination of all group columns. Every report then
+    adds up those few counts, so neither the texts nor the interactions are read or shuffled again.
+    """
+    score = to_hundredths("sentiment")
+    combinations = (processed.withColumn("month", F.date_format("date_created", "yyyy-MM"))
+                    .withColumn("class", sentiment_class())
+                    .groupBy("primary_topic", "secondary_topic", "month", "class", "original_language")
+                    .agg(F.count(F.lit(1)).alias("n"), F.sum(score).alias("total"), F.count(score).alias("scored")))
+    groups = F.array(*[F.struct(F.lit(name).alias("report"), F.col(first).alias("group_1"),
+                                (F.col(second) if second else F.lit(None).cast("string")).alias("group_2"))
+                       for name, (first, second) in DASHBOARD.items()])
+    mean = mean_in_hundredths(F.sum("total"), F.sum("scored")) / F.lit(100.0)
+    return (combinations.select(F.explode(groups).alias("g"), "n", "total", "scored")
+            .groupBy("g.report", "g.group_1", "g.group_2")
+            .agg(F.sum("n").alias("n_interactions"), mean.cast("double").alias("avg_sentiment_score")))

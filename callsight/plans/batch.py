@@ -2,7 +2,10 @@
 
 Each function takes a SparkSession and the folder holding the tables (one
 Parquet dataset per table, see :mod:`callsight.sources.tables`) and returns
-the job's result as a lazy DataFrame. Nothing is collected to the driver.
+the job's result as a DataFrame. Nothing is collected to the driver.
+
+Jobs that keep tables take the folder of those tables as ``store`` and return
+the rows as stored. Without it they keep them in a fresh folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from callsight.operators import changes, chat, clustering, discovery, prepare, r
 from callsight.operators.enrich import enrich
 from callsight.session import new_run_dir
 from callsight.sources import landing, taxonomy
+from callsight.sources.buckets import BucketedTable
+from callsight.sources.snapshots import read_latest, replace_table
 from callsight.sources.tables import Tables
 
 INTERACTION_COLUMNS = ["interaction_id", "date_created", "language", "country", "product",
@@ -103,9 +108,19 @@ def subtopic_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("interaction_id", "primary_topic", "subtopic_labels"))
 
 
-def enrich_call_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The main batch enrichment of call transcripts."""
-    return enriched_transcripts(spark, base_dir)
+def enrich_call_transcripts(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """The main batch enrichment of call transcripts, which replaces the table ``processed``."""
+    return replace_table(enriched_transcripts(spark, base_dir), f"{store or new_run_dir(spark, 'store')}/processed")
+
+
+def refresh_dashboards(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """All dashboard reports, from interactions that are enriched and stored once.
+
+    Replaces the tables ``processed`` and ``dashboard``.
+    """
+    store = store or new_run_dir(spark, "store")
+    processed = enrich_call_transcripts(spark, base_dir, store)
+    return replace_table(reports.dashboard(processed), f"{store}/dashboard")
 
 
 def drop_untranslated(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,9 +130,15 @@ def drop_untranslated(spark: SparkSession, base_dir: str) -> DataFrame:
                     "sentiment", "primary_topic", "secondary_topic"))
 
 
-def conform_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Interaction rows flagged with the first column over its declared length."""
-    return prepare.conform(Tables(spark, base_dir).call_transcripts())
+def conform_transcripts(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Interaction rows flagged with the first column over its declared length.
+
+    Rows without a violation replace the table ``interactions``, the others ``quarantine``.
+    """
+    store = store or new_run_dir(spark, "store")
+    good, bad = prepare.split_conforming(Tables(spark, base_dir).call_transcripts())
+    stored = replace_table(good, f"{store}/interactions").withColumn("violation", F.lit(None).cast("string"))
+    return stored.unionByName(replace_table(bad, f"{store}/quarantine"))
 
 
 def sample_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -228,23 +249,34 @@ def inserts_only(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes.inserts_only(Tables(spark, base_dir).transcript_changes())
 
 
-def upsert_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The interaction table brought up to date with the change feed."""
+def upsert_interactions(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """The interaction table brought up to date with the change feed, as a new version of ``interactions``."""
     t = Tables(spark, base_dir)
-    return changes.upsert_interactions(t.call_transcripts(), t.transcript_changes())
+    return replace_table(changes.upsert_interactions(t.call_transcripts(), t.transcript_changes()),
+                         f"{store or new_run_dir(spark, 'store')}/interactions")
+
 
+def apply_transcript_changes(spark: SparkSession, base_dir: str, store: str | None = None,
+                             n_buckets: int = 16) -> DataFrame:
+    """The processed table merged with the change feed, enriching changed interactions only.
 
-def apply_transcript_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The processed table merged with the change feed, re-enriching changed rows only."""
+    The first run in a store enriches all interactions into ``processed_by_id``. Later ones start from
+    that table and rewrite only the buckets that hold changes. ``n_buckets`` counts at the first run.
+    """
     t = Tables(spark, base_dir)
     res = text_resources(t)
-    return changes.apply_changes(enrich(t.call_transcripts(), res), t.transcript_changes(), res)
+    table = BucketedTable(spark, f"{store or new_run_dir(spark, 'store')}/processed_by_id", "interaction_id", n_buckets)
+    if not table.locations():
+        changes.store_processed(enrich(t.call_transcripts(), res), table)
+    changes.apply_to_table(table, t.transcript_changes(), res)
+    return changes.current_rows(table)
 
 
 # ---- chat sessions --------------------------------------------------------
-def assemble_chat_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One speaker-tagged transcript per chat session."""
-    return chat.assemble_transcripts(Tables(spark, base_dir).chat_turns())
+def assemble_chat_transcripts(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """One speaker-tagged transcript per chat session, as the new table ``chat_interactions``."""
+    return replace_table(chat.assemble_transcripts(Tables(spark, base_dir).chat_turns()),
+                         f"{store or new_run_dir(spark, 'store')}/chat_interactions")
 
 
 def enrich_chat_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -354,23 +386,27 @@ def summarize_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---- loading ----------------------------------------------------------------
-def load_call_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every landed CSV export parsed with the declared schema; fails on any invalid record.
+def load_call_transcripts(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """The interaction table after loading every new CSV export; any invalid record fails the load."""
+    log = landing.load_all_or_nothing(spark, Tables(spark, base_dir).landed_csv(), store or new_run_dir(spark, "store"))
+    return log.read("interactions")
 
-    The landed bodies are written to a fresh landing folder under the
-    checkpoint root and read back with Spark's CSV reader.
-    """
-    landing_dir = new_run_dir(spark, "landing")
-    landing.write_landed_files(Tables(spark, base_dir).landed_csv(), landing_dir)
-    return landing.read_landed_csv(spark, landing_dir)
+
+def load_call_transcripts_quarantine(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """The interaction table after loading the valid records of every new CSV export."""
+    log = landing.load_with_quarantine(spark, Tables(spark, base_dir).landed_csv(), store or new_run_dir(spark, "store"))
+    return log.read("interactions")
 
 
-def load_call_transcripts_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid records of every landed CSV export, numbered within their file."""
-    valid, _ = landing.load_with_quarantine(Tables(spark, base_dir).landed_csv())
-    return valid
+def enrich_landed_exports(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Processed interactions from landed CSV exports: loaded, invalid records set aside, and enriched."""
+    t = Tables(spark, base_dir)
+    log = landing.load_with_quarantine(spark, t.landed_csv(), store or new_run_dir(spark, "store"), text_resources(t))
+    return log.read("processed")
 
 
-def load_topic_taxonomy(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The taxonomy rows unchanged, checked against the 255-character limit."""
-    return taxonomy.checked_taxonomy(Tables(spark, base_dir).topic_taxonomy())
+def load_topic_taxonomy(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """The taxonomy rows unchanged, checked against the 255-character limit, as the new table ``topic_taxonomy``."""
+    root = f"{store or new_run_dir(spark, 'store')}/topic_taxonomy"
+    taxonomy.replace_taxonomy(Tables(spark, base_dir).topic_taxonomy(), root)
+    return read_latest(spark, root)

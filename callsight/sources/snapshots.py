@@ -33,18 +33,21 @@ def write_snapshot(df: DataFrame, table_root: str) -> str:
     return path
 
 
+def folders(spark: SparkSession, root: str) -> list[str]:
+    """Sorted names of the folders right under ``root``."""
+    fs, path, _ = _fs(spark, root)
+    return sorted(status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()) if fs.exists(path) else []
+
+
+def committed_folders(spark: SparkSession, root: str) -> list[str]:
+    """Those of them whose write committed."""
+    return [name for name in folders(spark, root) if path_exists(spark, f"{root.rstrip('/')}/{name}/_SUCCESS")]
+
+
 def latest_snapshot(spark: SparkSession, table_root: str) -> str | None:
     """Path of the newest committed version, or None when there is none."""
-    fs, root, jvm = _fs(spark, table_root)
-    if not fs.exists(root):
-        return None
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(name)
-    return f"{table_root.rstrip('/')}/{max(versions)}" if versions else None
+    versions = [name for name in committed_folders(spark, table_root) if name.startswith("version=")]
+    return f"{table_root.rstrip('/')}/{versions[-1]}" if versions else None
 
 
 def read_latest(spark: SparkSession, table_root: str) -> DataFrame:
@@ -52,3 +55,25 @@ def read_latest(spark: SparkSession, table_root: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no committed version under {table_root}")
     return spark.read.parquet(path)
+
+
+def replace_table(df: DataFrame, table_root: str) -> DataFrame:
+    """Replace the table at ``table_root`` with the rows of ``df``; return the stored rows."""
+    return df.sparkSession.read.parquet(write_snapshot(df, table_root))
+
+
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` as the folder ``path`` unless that exists; return whether it was written.
+
+    The rows go to a hidden folder beside it first, which gets its name when it is complete.
+    A failed try is therefore never seen, and a repeated one changes nothing.
+    """
+    if path_exists(df.sparkSession, path):
+        return False
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    draft = f"{parent}/_{name}-{uuid.uuid4().hex}"
+    df.write.parquet(draft)
+    fs, source, jvm = _fs(df.sparkSession, draft)
+    if not fs.rename(source, jvm.org.apache.hadoop.fs.Path(path)):
+        raise OSError(f"could not publish {path}")
+    return True

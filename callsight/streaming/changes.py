@@ -2,9 +2,8 @@
 
 Each micro-batch reduces its events to the latest per interaction, enriches
 the row images of inserts and updates, and writes the outcome to a change log
-under ``log/batch_id=<id>``. Writing a batch's folder in overwrite mode makes
-the write idempotent: a replayed micro-batch rewrites the same folder with
-the same rows. The current processed table is the base snapshot merged with
+under ``log/batch_id=<id>``. A batch's folder appears when it is complete and is written
+once, so a replayed micro-batch changes nothing. The current processed table is the base snapshot merged with
 the log on read: per interaction the logged outcome with the highest sequence
 wins, so late or redelivered events never override a later sequence, and
 only changed interactions are ever re-enriched.
@@ -17,26 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callsight.functions.wordlists import TextResources
-from callsight.operators.changes import latest_events
-from callsight.operators.enrich import ENRICHED_COLUMNS, enrich_text
-from callsight.operators.prepare import MIN_TRANSCRIPT_CHARS
+from callsight.operators.changes import ROW_COLUMNS, change_outcomes
 from callsight.schemas import TRANSCRIPT_CHANGES
-
-ROW_COLUMNS = ["interaction_id", "date_created", "language", "country", "product", "category",
-               "damage_type", "transcript", "loaded_at", *ENRICHED_COLUMNS]
-
-
-def change_outcomes(events: DataFrame, res: TextResources) -> DataFrame:
-    """Per interaction: its latest event's sequence, whether a row exists, and that row."""
-    latest = latest_events(events)
-    rows = latest.select(
-        "interaction_id", "sequence",
-        (F.col("action").isin("INSERT", "UPDATE")
-         & (F.length("transcript") > MIN_TRANSCRIPT_CHARS)).alias("present"),
-        "date_created", "language", "country", "product", "category", "damage_type", "transcript",
-        F.col("changed_at").alias("loaded_at"))
-    return enrich_text(rows, res)
-
+from callsight.sources.snapshots import write_once
 
 def start_change_stream(spark: SparkSession, changes_dir: str, log_dir: str, checkpoint_dir: str,
                         res: TextResources, trigger: dict | None = None,
@@ -48,8 +30,7 @@ def start_change_stream(spark: SparkSession, changes_dir: str, log_dir: str, che
     feed = reader.parquet(changes_dir)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        (change_outcomes(batch, res).write.mode("overwrite")
-         .parquet(f"{log_dir}/batch_id={batch_id}"))
+        write_once(change_outcomes(batch, res), f"{log_dir}/batch_id={batch_id}")
 
     writer = feed.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
