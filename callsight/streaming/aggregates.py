@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callsight.functions.text import mean_in_hundredths, to_hundredths
+from callsight.sources.snapshots import write_snapshot
 
 
 def topic_sentiment_state(processed: DataFrame) -> DataFrame:
@@ -42,13 +43,14 @@ def daily_volume_state(enriched: DataFrame) -> DataFrame:
 
 def publish_complete(state: DataFrame, finish, target_dir: str, checkpoint_dir: str,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Run a streaming aggregation and overwrite ``target_dir`` with its result per micro-batch.
+    """Run a streaming aggregation and publish its result as a new version of ``target_dir`` per micro-batch.
 
     The aggregation runs in complete mode: every micro-batch hands over the
-    whole (small) result, which replaces the published table.
+    whole (small) result. Readers take the latest version
+    (:func:`callsight.sources.snapshots.read_latest`), so they always find a whole one.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(target_dir)
+        write_snapshot(finish(batch), target_dir)
 
     writer = (state.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from callsight.functions.wordlists import TextResources
 from callsight.operators.changes import ROW_COLUMNS, change_outcomes
 from callsight.schemas import TRANSCRIPT_CHANGES
-from callsight.sources.snapshots import write_once
+from callsight.streaming.batches import append_batches
 
 def start_change_stream(spark: SparkSession, changes_dir: str, log_dir: str, checkpoint_dir: str,
                         res: TextResources, trigger: dict | None = None,
@@ -29,11 +29,7 @@ def start_change_stream(spark: SparkSession, changes_dir: str, log_dir: str, che
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     feed = reader.parquet(changes_dir)
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        write_once(change_outcomes(batch, res), f"{log_dir}/batch_id={batch_id}")
-
-    writer = feed.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_dir)
-    return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
+    return append_batches(feed, lambda batch: change_outcomes(batch, res), log_dir, checkpoint_dir, trigger)
 
 
 def merged_table(base: DataFrame, log: DataFrame) -> DataFrame:
