@@ -175,6 +175,11 @@ def encoder(tokens: list[bytes]) -> ByteBpe:
     return _encoders[key]
 
 
+def _with_exact_ids(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Ids as text: pandas would round large ones in a batch where another is missing."""
+    return docs.select(F.col(id_col).cast("long").cast("string").alias("doc_id"), F.col(text_col).alias("text"))
+
+
 def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, ids array<int>) for every whole text, in one pass without a shuffle.
 
@@ -189,8 +194,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
             yield pd.DataFrame({"doc_id": batch["doc_id"],
                                 "ids": [np.array(bpe.encode(text or ""), np.int32) for text in batch["text"]]})
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(
-        encode, "doc_id long, ids array<int>")
+    return _with_exact_ids(docs, id_col, text_col).mapInPandas(encode, "doc_id string, ids array<int>").withColumn(
+        "doc_id", F.col("doc_id").cast("long"))
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -203,7 +208,8 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"],
                                 "bytes": [b"".join(map(words.__getitem__, ids)) for ids in batch["ids"]]})
 
-    return encoded.select("doc_id", "ids").mapInPandas(decode, "doc_id long, bytes binary")
+    return _with_exact_ids(encoded, "doc_id", "ids").withColumnRenamed("text", "ids").mapInPandas(
+        decode, "doc_id string, bytes binary").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def token_digests(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -224,8 +230,9 @@ def token_digests(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text
                 rows.append((len(ids), hashlib.sha256(",".join(map(decimal, ids)).encode()).hexdigest(),
                              hashlib.sha256(bpe.decode(ids)).hexdigest()))
             out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
+            out.insert(0, "doc_id", batch["doc_id"])
             yield out
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return _with_exact_ids(docs, id_col, text_col).mapInPandas(
+        digest, "doc_id string, n_tokens long, ids_sha256 string, decoded_sha256 string").withColumn(
+        "doc_id", F.col("doc_id").cast("long"))

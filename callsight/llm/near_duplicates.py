@@ -34,7 +34,7 @@ from callsight.llm.words import mix, sequence_hashes, word_hashes
 SHINGLE = 5
 COORDINATES = 48
 # How often a pair of sets that are just similar enough may collide in too few coordinates.
-MISSED = 1 / 2_000
+MISSED = 1 / 1_000_000
 # Collisions asked for among a signature's rarest pairs.
 LEAST_IN_PREFIX = 8
 # Postings with more classes than this are compared in blocks of about this many classes.
@@ -85,7 +85,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(start, DESCRIBED_TOGETHER)
             sets = shingle_sets(part["text"].to_pylist())
             yield pa.RecordBatch.from_pydict({
-                "doc_id": part["doc_id"],
+                **{name: part[name] for name in part.schema.names if name != "text"},
                 "n_shingles": pa.array(map(len, sets), pa.int64()),
                 "node": pa.array([hashlib.md5(s.tobytes()).digest() if len(s) else None for s in sets], pa.binary()),
                 "keys": pa.array([signature(s) if len(s) else None for s in sets], pa.list_(pa.int64()))})
@@ -198,15 +198,17 @@ def similar_classes(classes: DataFrame, docs: DataFrame, percent: int = SIMILAR_
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for each row.
+    """(doc_id, n_shingles, component_id, kept, text_hash, component) for each row.
 
     Two documents are similar if they share at least ``percent`` of all their shingles.
 
     ``component_id`` is the smallest id that can be reached over links between similar
-    documents; the document with that id is the one to keep.
+    documents; the document with that id is the one to keep. Where ids repeat, ``component`` tells
+    groups apart and ``text_hash``, the text's ``xxhash64``, the rows of one id.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    described = docs.mapInArrow(_describe, "doc_id long, n_shingles long, node binary, keys array<long>").checkpoint()
+    described = docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        _describe, "doc_id long, text_hash long, n_shingles long, node binary, keys array<long>").checkpoint()
     usable = described.where("node IS NOT NULL AND doc_id IS NOT NULL")
     first = usable.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     classes = usable.join(first, ["node", "doc_id"]).dropDuplicates(["node"])
@@ -214,8 +216,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = connected_components(similar_classes(classes, docs, percent))
     grouped = first.join(members, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    component = grouped.join(smallest, "component").select("node", "component_id")
-    result = described.select("doc_id", "n_shingles", "node").join(component, "node", "left")
+    component = grouped.join(smallest, "component").select("node", "component", "component_id")
+    result = described.select("doc_id", "text_hash", "n_shingles", "node").join(component, "node", "left")
     component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return result.select("doc_id", "n_shingles", component_id.alias("component_id"),
-                         F.coalesce(F.col("doc_id") == component_id, F.lit(True)).alias("kept"))
+                         F.coalesce(F.col("doc_id") == component_id, F.lit(True)).alias("kept"),
+                         "text_hash", "component")

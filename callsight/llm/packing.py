@@ -172,8 +172,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         for batch in batches:
             packer = packer or HarmonicPacker(int(batch["part"].iloc[0]) << 33)
             ids, texts, chars, rows = [], [], 0, []
-            for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
-                ids.append(None if pd.isna(doc_id) else int(doc_id))
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                ids.append(None if doc_id is None else int(doc_id))
                 texts.append(text or "")
                 chars += len(texts[-1])
                 if chars >= BATCH_CHARS:
@@ -183,7 +183,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         if packer:
             yield _frame(packer.finish(), columns)
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+    # Ids travel as text: pandas would round large ones in a batch where another is missing.
+    rows = docs.select(F.col(id_col).cast("long").cast("string").alias("doc_id"), F.col(text_col).alias("text"),
                        F.spark_partition_id().alias("part"))
     return rows.mapInPandas(pack, ", ".join(f"{name} long" for name in columns))
 
@@ -196,4 +197,4 @@ def _packed(packer: HarmonicPacker, words: WordTokenizer, ids: list[int | None],
 
 
 def _frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+    return pd.DataFrame(rows, columns=columns).assign(doc_id=pd.array([row[0] for row in rows], "Int64"))

@@ -70,7 +70,7 @@ def parse_spans(text: str, anchors: ahocorasick.Automaton) -> list[Span]:
         if kind == "digit":
             if end >= done["ip"] and (m := IP.match(text, end)):
                 done["ip"] = m.end()
-                if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m.groups()):
+                if all(len(digits := part.lstrip("0")) <= 3 and int(digits or 0) <= 255 for part in m.groups()):
                     found["ip"].append(("ip", m.start(), m.end()))
             elif end >= done["ip"]:
                 # No address starts in this run of digits; the next run may start one.
@@ -123,7 +123,8 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``spans`` lists ``kind:start:end`` in code points, the end exclusive;
     ``base_sha256`` is the digest of that list for the kinds in ``BASE_KINDS`` alone.
     """
-    schema = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
+    # Ids travel as text: pandas would round large ones in a batch where another is missing.
+    schema = "doc_id string, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         anchors = _anchors()
@@ -135,10 +136,11 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 kinds = [span[0] for span in base]
                 rows.append((*map(kinds.count, BASE_KINDS), hashlib.sha256(_listed(base).encode()).hexdigest(), _listed(spans)))
             out = pd.DataFrame(rows, columns=["n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"])
-            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
+            out.insert(0, "doc_id", batch["doc_id"])
             yield out
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(search, schema)
+    rows = docs.select(F.col(id_col).cast("long").cast("string").alias("doc_id"), F.col(text_col).alias("text"))
+    return rows.mapInPandas(search, schema).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def masked(text: Column) -> Column:

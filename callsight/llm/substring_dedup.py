@@ -18,6 +18,9 @@ after all others. Other columns are passed through.
 
 from __future__ import annotations
 
+import re
+from itertools import compress
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +37,7 @@ DOCS_PER_BATCH = 2_000
 # Documents whose hashes one range compares; sets the memory of that step.
 DOCS_PER_RANGE = 5_000
 LAST = np.iinfo(np.int64).max
+SPACED_WORD = re.compile(rb"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+")
 
 BATCH, ID, TEXT = "__batch", "__id", "__text"
 ANSWER = "range long, batch long, hashes binary, docs binary"
@@ -154,8 +158,8 @@ def _spread(marks: np.ndarray, before: int, after: int, n: int) -> np.ndarray:
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without words that lie in a thirteen-word window of a document with a smaller id.
 
-    Windows are judged on the given texts. Adds ``n_words`` and ``n_removed``. A text that
-    loses words is returned as its remaining words with single spaces; others are unchanged.
+    Windows are judged on the given texts. Adds ``n_words`` and ``n_removed``, in the place of
+    columns with these names. The other words keep the white space before them, line breaks included.
     """
     n_docs = docs.count()
     batches, ranges = n_docs // DOCS_PER_BATCH + 1, n_docs // DOCS_PER_RANGE + 1
@@ -197,8 +201,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         removed = np.diff(np.concatenate([[0], np.cumsum(covered)])[cuts])
         out = table[TEXT].to_pylist()
         for i in np.flatnonzero(removed):
-            words = np.array(texts[i].split(), object)
-            out[i] = b" ".join(words[~covered[cuts[i]:cuts[i + 1]]]).decode()
+            # Each word with the white space before it; a removed word takes that along.
+            words = SPACED_WORD.findall(texts[i])
+            end = texts[i][sum(map(len, words)):]
+            out[i] = b"".join([*compress(words, ~covered[cuts[i]:cuts[i + 1]]), end]).decode()
         result = table.drop_columns([BATCH, ID]).set_column(0, TEXT, pa.array(out, pa.string()))
         return result.append_column("n_words", pa.array(np.diff(cuts))).append_column("n_removed", pa.array(removed))
 

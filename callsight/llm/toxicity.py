@@ -64,6 +64,9 @@ GRAMMAR = [
 ]
 # Matches that count: plain and aimed insults, aimed threats, negated and reported ones. A threat aimed at nobody is none.
 MATCHES = "Iatnr"
+# Weights without any label: one aimed insult or threat makes a text toxic, a plain insult alone does not.
+UNTRAINED = (-3.0, 2.0, 1.5, 1.0, 0.5, 0.5, 0.5)
+LEAST_WEIGHT = 0.1
 
 
 class ClauseScorer:
@@ -97,17 +100,28 @@ class ClauseScorer:
 
 
 def features(matches: np.ndarray) -> np.ndarray:
-    """A constant, and for each kind of match whether there is any and the logarithm of their number."""
-    return np.hstack([np.ones((len(matches), 1)), matches > 0, np.log1p(matches)])
+    """A constant, then the presence and the logarithm of the number of three nested kinds of match.
 
+    These are all insults and threats that count, the aimed ones among them, and threats. Negated
+    and reported ones are no evidence.
+    """
+    plain, aimed, threats = (matches[:, MATCHES.index(kind)] for kind in "Iat")
+    nested = np.column_stack([plain + aimed + threats, aimed + threats, threats])
+    return np.hstack([np.ones((len(matches), 1)), nested > 0, np.log1p(nested)])
 
-def fit_weights(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 30) -> np.ndarray:
-    """Logistic regression by Newton's method, with weights kept small."""
-    weights = np.zeros(x.shape[1])
+
+def fit_weights(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 100) -> np.ndarray:
+    """Logistic regression by Newton's method, with weights kept near those of ``UNTRAINED``.
+
+    No weight of a match falls below ``LEAST_WEIGHT``. As the kinds are nested, an aimed insult
+    always counts more than a plain one, and that more than none.
+    """
+    weights = np.array(UNTRAINED)
     for _ in range(steps):
         p = 1 / (1 + np.exp(-x @ weights))
         hessian = (x * (p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(weights))
-        weights += np.linalg.solve(hessian, x.T @ (y - p) - penalty * weights)
+        weights += np.linalg.solve(hessian, x.T @ (y - p) - penalty * (weights - UNTRAINED)) / 2
+        weights[1:] = np.maximum(weights[1:], LEAST_WEIGHT)
     return weights
 
 
@@ -150,7 +164,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         part = rows.where(F.col("half") != half).select(match_counts("text", cues_of(rows.where(F.col("half") == half))).alias("m"), "toxic")
         matched += part.toLocalIterator()
     if not matched:
-        return ToxicityModel(frozenset(), (0.0,) * (1 + 2 * len(MATCHES)))
+        return ToxicityModel(frozenset(), UNTRAINED)
     weights = fit_weights(features(np.array([row.m for row in matched])), np.array([row.toxic for row in matched], float))
     return ToxicityModel(frozenset(cues_of(rows)), tuple(weights.tolist()))
 

@@ -108,6 +108,8 @@ def alias_edges(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     targets = F.array(*[F.regexp_extract(html_col, pattern, 1) for pattern in ALIAS_LINKS])
     links = pages.where(F.col(html_col).isNotNull()).select(
         same_form(F.col(url_col)).alias("src"), F.explode(targets).alias("target")).where("target != ''")
+    # In HTML, an ampersand in a link is written as an entity.
+    links = links.withColumn("target", F.replace("target", F.lit("&amp;"), F.lit("&")))
     return links.select("src", same_form(resolved(F.col("target"), F.col("src"))).alias("dst")).where(
         F.contains(F.col("src"), F.lit("://")) & F.contains(F.col("dst"), F.lit("://")) & (F.col("src") != F.col("dst"))).distinct()
 

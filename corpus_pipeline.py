@@ -22,11 +22,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, and one row of each id; rows without an id stay."""
-    groups = near_duplicates.near_duplicates(docs, percent=NEAR_COPY_PERCENT)
-    kept = groups.where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    chosen = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return chosen.select(docs.columns).union(docs.where("doc_id IS NULL"))
+    """One document of each group of near copies; rows without an id stay.
+
+    Rows that repeat an id with another text are documents of their own.
+    """
+    groups = near_duplicates.near_duplicates(docs, percent=NEAR_COPY_PERCENT).where("kept AND doc_id IS NOT NULL")
+    # A text without words is in no group and stands for itself.
+    group = F.coalesce("component", F.struct("doc_id", "text_hash").cast("string").cast("binary"))
+    kept = groups.groupBy(group).agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select(
+        F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("_hash"))
+    chosen = rows.join(kept, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"])
+    return chosen.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -36,6 +36,14 @@ def test_pipeline_drops_copies_from_four_fifths(spark):
     assert near_duplicates.near_duplicates(docs).where("kept").count() == 2
 
 
+def test_pipeline_keeps_different_texts_that_share_an_id(spark):
+    texts = [" ".join(WORDS[:60]), " ".join(WORDS[60:120]), " ".join(WORDS[60:119] + ["end"])]
+    docs = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (1, texts[2]), (1, texts[0]), (2, texts[0]), (3, None)],
+                                 "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert len(kept) == 3 and (1, texts[0]) in kept and (3, None) in kept and ((1, texts[1]) in kept) != ((1, texts[2]) in kept)
+
+
 def test_repeated_passages(docs):
     found = Counter((r.doc_id, r.n_words, r.n_removed) for r in
                     substring_dedup.remove_repeats(docs.select("doc_id", "text")).collect())
