@@ -21,12 +21,13 @@ NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 def _value_at(payload: Column, path: str) -> Column:
     """The JSON value at ``path``, NULL if anything but white space follows the document.
 
-    The parser stops at the end of the first value, so the payload is read as the
-    only element of an array.
+    The parser stops at the end of the first value, so the payload is read as the first
+    element of an array. Its digest follows as the second, and is found there only if the payload is one whole value.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(parsed, path.replace("$", "$[0]", 1), "variant"))
+    digest = F.md5(payload.cast("binary"))
+    parsed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), digest, F.lit('"]')))
+    whole = F.try_variant_get(parsed, "$[1]", "string") == digest
+    return F.when(whole, F.try_variant_get(parsed, path.replace("$", "$[0]", 1), "variant"))
 
 
 def json_string_at(payload: Column, path: str) -> Column:
@@ -41,6 +42,12 @@ def json_number_at(payload: Column, path: str) -> Column:
     return F.when(F.schema_of_variant(v).rlike(NUMBER_TYPES), F.try_variant_get(v, "$", "double"))
 
 
+def json_whole_number_at(payload: Column, path: str) -> Column:
+    """The whole number at ``path``, else NULL."""
+    v = _value_at(payload, path)
+    return F.when(F.schema_of_variant(v).isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.try_variant_get(v, "$", "bigint"))
+
+
 def answer_of(task: Column, payload: Column) -> Column:
     expr = F.lit(None).cast("string")
     for name, path in ANSWER_PATHS.items():
@@ -93,3 +100,44 @@ def response_health(parsed: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_interactions"),
                  F.count(F.when(F.col("n") > 1, F.lit(1))).alias("n_retried"))
             .withColumn("failure_rate", F.col("n_failed") / F.col("n_calls")))
+
+
+def enriched_by_answers(detected: DataFrame, answers: DataFrame) -> DataFrame:
+    """Interactions with what models have already answered about them, and the tasks still ``pending``.
+
+    ``detected`` has interaction_id, transcript and original_language, ``answers`` comes from
+    :func:`latest_answers`. English transcripts are their own translation.
+    """
+    def value(task: str, column: str) -> Column:
+        return F.max(F.when(F.col("task") == task, F.col(column))).alias(task)
+
+    by_id = answers.where(F.col("task").isin("complete", "sentiment", "classify")).groupBy("interaction_id").agg(
+        value("complete", "answer"), value("sentiment", "score"), value("classify", "answer"))
+    rows = detected.select("interaction_id", "transcript", "original_language").join(by_id, "interaction_id", "left")
+    translated = F.when(F.col("original_language") == "en", F.col("transcript")).otherwise(F.col("complete"))
+    values = {"complete": translated, "sentiment": F.col("sentiment"), "classify": F.col("classify")}
+    pending = F.array_compact(F.array(*[F.when(found.isNull(), F.lit(task)) for task, found in values.items()]))
+    return rows.select("interaction_id", "transcript", "original_language", translated.alias("translated_transcript"),
+                       "sentiment", F.col("classify").alias("primary_topic"), pending.alias("pending"))
+
+
+def translation_token_usage(responses: DataFrame, detected: DataFrame) -> DataFrame:
+    """Tokens that logged translation calls used, per detected language and transcript character.
+
+    A call belongs to its interaction's longest transcript, of equally long ones the first in
+    code-point order. Calls without one form the group with a NULL language.
+    """
+    calls = responses.where("task = 'complete'").select(
+        "interaction_id", json_whole_number_at(F.col("payload"), "$.usage.prompt_tokens").alias("prompt"),
+        json_whole_number_at(F.col("payload"), "$.usage.completion_tokens").alias("completion"))
+    used = (calls.where("prompt IS NOT NULL AND completion IS NOT NULL").groupBy("interaction_id")
+            .agg(F.count(F.lit(1)).alias("calls"), F.sum("prompt").alias("prompt"), F.sum("completion").alias("completion")))
+    longest = (detected.groupBy("interaction_id")
+               .agg(F.min(F.struct((-F.length("transcript")).alias("chars"), "transcript", "original_language")).alias("t"))
+               .select("interaction_id", "t.original_language", (-F.col("t.chars")).cast("bigint").alias("chars")))
+    totals = (used.join(longest, "interaction_id", "left").groupBy("original_language")
+              .agg(F.sum("calls").alias("n_calls"), F.sum("prompt").alias("prompt_tokens"),
+                   F.sum("completion").alias("completion_tokens"),
+                   F.coalesce(F.sum(F.col("chars") * F.col("calls")), F.lit(0)).cast("bigint").alias("transcript_chars")))
+    return totals.withColumn("tokens_per_char", F.when(F.col("transcript_chars") > 0, (
+        F.col("prompt_tokens") + F.col("completion_tokens")) / F.col("transcript_chars")))

@@ -310,6 +310,17 @@ def model_response_health(spark: SparkSession, base_dir: str) -> DataFrame:
     return responses.response_health(responses.parse_responses(Tables(spark, base_dir).model_responses()))
 
 
+def enrich_from_model_answers(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Interactions filled from logged model answers, with the calls still to make; replaces ``processed``."""
+    rows = responses.enriched_by_answers(detect_language(spark, base_dir), latest_model_answers(spark, base_dir))
+    return replace_table(rows, f"{store or new_run_dir(spark, 'store')}/processed")
+
+
+def translation_token_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of logged translation calls per detected language."""
+    return responses.translation_token_usage(Tables(spark, base_dir).model_responses(), detect_language(spark, base_dir))
+
+
 def build_chat_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Translation requests for every transcript not detected as English."""
     t = Tables(spark, base_dir)
