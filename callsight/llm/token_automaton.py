@@ -47,7 +47,7 @@ def byte_letters() -> dict[str, int]:
 
 
 class TokenAutomaton:
-    """Encoder and decoder for one vocabulary.
+    """Encoder of words for one vocabulary.
 
     ``vocabulary`` gives the id of each token's bytes. ``merges`` are pairs of ids in order of
     priority. As training leaves them, each pair can occur and no two give the same token.
@@ -158,7 +158,7 @@ def arc_labels(definition: str) -> dict[int, bytes]:
 
 
 class TextEncoder(dict):
-    """Encodes whole texts; as a dictionary it holds the ids of words met before."""
+    """Encodes whole texts; as a dictionary it holds the ids of words met before, packed as 32-bit numbers."""
 
     def __init__(self, definition: str, special_as_text: bool = False):
         super().__init__()
@@ -173,30 +173,32 @@ class TextEncoder(dict):
         self.other_space = re.compile(r"[^\S \n]").search
         self.segments = re.compile(r"[ \n]*[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ \n,.]|$)|[ \n]*[^ \n]+|[ \n]+").findall
 
-    def __missing__(self, segment: str) -> tuple[int, ...]:
+    def __missing__(self, segment: str) -> bytes:
         if len(self) >= CACHE_WORDS:
             self.clear()
         words = [word.encode() for word in self.pre_tokens(segment)]
-        ids = tuple(chain.from_iterable(map(self.automaton.encode_word, words)))
+        ids = array("i", chain.from_iterable(map(self.automaton.encode_word, words))).tobytes()
         if len(segment) <= 64:
             self[segment] = ids
         return ids
 
-    def _encode_ordinary(self, text: str) -> Iterator[int]:
+    def _pack_ordinary(self, text: str) -> bytes:
         # A word with the spaces and line breaks before it is cut the same way in any text, also
         # without the comma or full stop behind it, so such segments can be remembered. Other
         # kinds of space could join a run; that is rare.
         segments = self.pre_tokens(text) if self.other_space(text) else self.segments(text)
-        return chain.from_iterable(map(self.__getitem__, segments))
+        return b"".join(map(self.__getitem__, segments))
 
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a text; special tokens written in it get their own ids unless read as text."""
+    def packed(self, text: str) -> bytes:
+        """The ids of a text as 32-bit numbers; special tokens written in it get their own unless read as text."""
         if self.cut_special is None:
-            return list(self._encode_ordinary(text))
-        ids: list[int] = []
-        for i, part in enumerate(self.cut_special(text)):
-            ids += [self.special[part]] if i % 2 else self._encode_ordinary(part)
-        return ids
+            return self._pack_ordinary(text)
+        return b"".join([array("i", [self.special[part]]).tobytes() if i % 2 else self._pack_ordinary(part)
+                         for i, part in enumerate(self.cut_special(text))])
+
+    def encode(self, text: str) -> list[int]:
+        """The same as a list."""
+        return array("i", self.packed(text)).tolist()
 
 
 _encoders: dict[tuple[str, bool], TextEncoder] = {}
@@ -227,11 +229,9 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, special_as_text: bool = F
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value, special_as_text)
         for batch in batches:
-            ends, ids = [0], array("i")
-            for text in batch.column("text"):
-                ids.extend(encoder.encode(text.as_py() or ""))
-                ends.append(len(ids))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+            packed = [encoder.packed(text.as_py() or "") for text in batch.column("text")]
+            ends = np.cumsum([0, *map(len, packed)]) // 4
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], names=["doc_id", "ids"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
