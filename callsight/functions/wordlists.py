@@ -189,6 +189,11 @@ class TextResources:
         return WordLookup({word: 1 for word in kinds["positive"] - kinds["negative"]}
                           | {word: -1 for word in kinds["negative"] - kinds["positive"]}, "int")
 
+    def opinion_words(self) -> WordLookup:
+        """1 for each word listed as positive, negative or both."""
+        kinds = self._words_by_kind()
+        return WordLookup({word: 1 for word in kinds["positive"] | kinds["negative"]}, "int")
+
     def negators(self) -> WordLookup:
         """-1 for each negation word, which flips the polarity of the next word."""
         return WordLookup({word: -1 for word in self._words_by_kind()["negator"]}, "int")

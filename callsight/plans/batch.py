@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from callsight.functions.messages import TRANSLATE_INSTRUCTION, chat_messages, empty_options
 from callsight.functions.wordlists import TextResources
-from callsight.operators import changes, chat, clustering, discovery, prepare, reports, responses, summarize, text
+from callsight.operators import (
+    changes, chat, clustering, complaints, discovery, prepare, reports, responses, summarize, text, unify,
+)
 from callsight.operators.enrich import enrich
 from callsight.session import new_run_dir
 from callsight.sources import landing, taxonomy
@@ -293,6 +295,13 @@ def sentiment_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.sentiment_by_channel(enrich_chat_sessions(spark, base_dir))
 
 
+def unify_interactions(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Every call and chat session once, enriched alike, as the new table ``all_interactions``."""
+    t = Tables(spark, base_dir)
+    rows = unify.unify(t.call_transcripts(), chat.assemble_transcripts(t.chat_turns()))
+    return replace_table(enrich(rows, text_resources(t)), f"{store or new_run_dir(spark, 'store')}/all_interactions")
+
+
 # ---- model responses --------------------------------------------------------
 def extract_response_field(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answer or score of every logged model response."""
@@ -377,6 +386,21 @@ def cluster_topic_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     return clustering.cluster_topic_alignment(clustered)
 
 
+def topic_drift_by_cluster(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-to-month change in the size of eight clusters of similar wording."""
+    t = Tables(spark, base_dir)
+    res = text_resources(t)
+    clustered = clustering.cluster_transcripts(_translated(t, res), res, k=8, carry=("date_created",))
+    return clustering.cluster_drift(clustered, k=8)
+
+
+def complaint_drivers_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The eight phrases of each product that stand out in negative interactions."""
+    t = Tables(spark, base_dir)
+    res = text_resources(t)
+    return complaints.complaint_drivers(enrich(t.call_transcripts(), res), res, k=8)
+
+
 def consolidate_discovery_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Topic lists of past discovery runs merged into one list of eight."""
     return discovery.consolidate_runs(Tables(spark, base_dir).discovery_runs(), k=8)

@@ -39,10 +39,14 @@ def with_open_sessions(emitted: DataFrame, turns: DataFrame, gap: str = "30 minu
     """All sessions of a feed that has ended: those a stream emitted, and those it still held open.
 
     ``turns`` holds every message of the feed. No further message can extend the open
-    sessions, so they are assembled as they stand.
+    sessions, so they are assembled as they stand. A conversation that overlaps an emitted one
+    is that one, even if the stream dropped its first messages as too late.
     """
-    done = emitted.select(F.col("session_id").alias("_session"), F.col("started_at").alias("_start"), F.lit(True).alias("_done"))
+    done = emitted.select(F.col("session_id").alias("_session"), F.col("started_at").alias("_start"),
+                          F.col("closed_at").alias("_end"), F.lit(True).alias("_done"))
     every = stream_sessions(turns, gap)
+    same = (F.col("session_id").eqNullSafe(F.col("_session"))
+            & (F.col("started_at") < F.col("_end")) & (F.col("_start") < F.col("closed_at")))
     # Spark would push an anti join below the aggregation, where windows aren't merged yet, and leave parts of sessions.
-    joined = every.join(done, F.col("session_id").eqNullSafe(F.col("_session")) & (F.col("started_at") == F.col("_start")), "left")
+    joined = every.join(done, same, "left")
     return emitted.unionByName(joined.where(F.col("_done").isNull()).select(every.columns))

@@ -1,9 +1,12 @@
 """Candidate phrases, consolidation of runs and extractive summaries."""
 
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from callsight.functions.wordlists import TextResources
 from callsight.operators import discovery
 from callsight.operators.summarize import summarize_text
 
@@ -30,3 +33,22 @@ def test_summary_picks_richest_sentences_in_order():
     stop = frozenset({"the", "is", "and"})
     assert summarize_text(text, stop, 2) == "The battery is hot! Battery again and hot again."
     assert summarize_text("One. Two.", stop, 2) == "One. Two."
+
+
+def test_estimated_phrase_counts_stay_within_their_bounds(spark):
+    rng = random.Random(2)
+    rows = []
+    for i in range(3000):
+        phrases = [f"common {chr(97 + j)}" for j in range(8) if rng.random() < 0.004 * (j + 1)]
+        rows.append((", ".join(phrases + [f"only here {''.join(rng.choices('abcdefgh', k=9))}" for _ in range(12)]),))
+    df = spark.createDataFrame(rows + [(None,)], "translated_transcript string").repartition(6)
+    res = TextResources(spark.createDataFrame([("en", "the")], "lang string, word string"))
+    exact = {r.topic: r.n_docs for r in discovery.phrase_document_counts(df, res).collect()}
+    n = len(rows) + 1
+    # 36,000 different phrases in sketches that keep at most 3,072 each.
+    estimated = discovery.approx_top_phrases(df, res, max_error=0.003, slots=1 << 12, shards=4)
+    found = {r.topic: r.est_docs for r in estimated.collect()}
+    assert {p for p, docs in exact.items() if docs >= 0.01 * n} <= found.keys()
+    assert all(0 <= est - exact[p] <= 0.003 * n for p, est in found.items())
+    with pytest.raises(Exception, match="raise slots"):
+        discovery.approx_top_phrases(df, res, slots=1 << 6, shards=1).collect()
