@@ -1,8 +1,8 @@
-"""What customers complain about: phrases that stand out in negative interactions."""
+"""What customers complain about: phrases that stand out in negative interactions, and outbreaks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsight.functions.wordlists import TextResources
@@ -54,3 +54,43 @@ def complaint_drivers(enriched: DataFrame, res: TextResources, k: int = 8, by: s
     order = Window.partitionBy(by).orderBy(F.desc("n_negative"), "n_interactions", "phrase")
     return (standing_out.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select(by, "rank", "phrase", "n_negative", "n_interactions"))
+
+
+def complaint_outbreaks(enriched: DataFrame, by: tuple[str, ...] = ("product", "primary_topic"),
+                        date: str = "date_created") -> DataFrame:
+    """Each group's stretch of days in which its complaints most exceeded the expected number.
+
+    Complaints are dated negative rows. A stretch is expected to hold the group's share of the complaints
+    that all groups have in these days. It begins and ends on days with a complaint of the group. Excesses
+    are compared as whole numbers (times all complaints); ties go to fewer days, then to the earlier start.
+    NULL is a group value of its own, and groups without complaints give no row.
+
+    With running totals the excess of a stretch is a difference of two values, one for its last day and one
+    for its first. The best first day for each last day is therefore a running minimum, not a search over
+    all pairs. Rows are counted per group and day before anything else, so no group has more rows than days.
+    """
+    complaints = enriched.select(*by, F.col(date).alias("day"), "sentiment").groupBy(*by, "day").agg(
+        F.count_if(F.col("sentiment") < NEGATIVE_THRESHOLD).alias("n"))
+    daily = complaints.where("n > 0 AND day IS NOT NULL").checkpoint()
+    # One row per calendar day.
+    days = (daily.groupBy("day").agg(F.sum("n").alias("day_all"))
+            .withColumn("until_all", F.sum("day_all").over(Window.orderBy("day")))
+            .withColumn("n_all", F.sum("day_all").over(Window.partitionBy())))
+    group = Window.partitionBy(*by)
+    so_far = group.orderBy("day")
+    rows = (daily.join(days, "day").withColumn("n_total", F.sum("n").over(group))
+            .withColumn("until", F.sum("n").over(so_far)))
+
+    def excess(own: Column, of_all: Column) -> Column:
+        own, n_all, of_all, n_total = [c.cast("decimal(19,0)") for c in (own, F.col("n_all"), of_all, F.col("n_total"))]
+        return own * n_all - of_all * n_total
+
+    own_before, all_before = F.col("until") - F.col("n"), F.col("until_all") - F.col("day_all")
+    start = F.struct(excess(own_before, all_before).alias("excess"), (-F.unix_date("day")).alias("latest"),
+                     F.col("day"), own_before.alias("own"), all_before.alias("of_all"))
+    best = rows.withColumn("start", F.min(start).over(so_far)).groupBy(*by, "n_total", "n_all").agg(F.min(F.struct(
+        (F.col("start.excess") - excess(F.col("until"), F.col("until_all"))).alias("less"),
+        F.date_diff("day", "start.day").alias("length"), F.col("start.day").alias("start_date"), F.col("day").alias("end_date"),
+        (F.col("until") - F.col("start.own")).alias("n"), (F.col("until_all") - F.col("start.of_all")).alias("of_all"))).alias("s"))
+    return best.select(*by, "s.start_date", "s.end_date", F.col("s.n").alias("n_complaints"),
+                       (F.col("s.of_all").cast("double") * F.col("n_total") / F.col("n_all")).alias("n_expected"), "n_total")

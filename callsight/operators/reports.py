@@ -15,7 +15,7 @@ repeat the text work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsight.functions.text import (
@@ -325,3 +325,41 @@ def dashboard(processed: DataFrame) -> DataFrame:
     return (combinations.select(F.explode(groups).alias("g"), "n", "total", "scored")
             .groupBy("g.report", "g.group_1", "g.group_2")
             .agg(F.sum("n").alias("n_interactions"), mean.cast("double").alias("avg_sentiment_score")))
+
+
+def sentiment_change_drivers(df: DataFrame, topic: str = "primary_topic", date: str = "date_created",
+                             score: str = "sentiment") -> DataFrame:
+    """What each topic contributed to the change in mean sentiment since the month with rows before.
+
+    ``tone_effect`` comes from the topic's own mean, ``volume_effect`` from its share of all rows; over a
+    month's topics they add up to ``total_change``. A topic missing in one of the two months has no share
+    there and the other month's mean. Rows without a date or score don't count; NULL is a topic.
+
+    The rows are reduced to one per month and topic. Each of these then counts twice, as the present of its
+    own month and as the past of the next one, so the texts are read once and no join is needed.
+    """
+    monthly = (df.select(first_day_of_month(date).alias("period"), topic, to_hundredths(score).alias("score"))
+               .groupBy("period", topic).agg(F.count("score").alias("n"), F.sum("score").alias("total"))
+               .where("period IS NOT NULL AND n > 0")
+               .withColumn("month", F.dense_rank().over(Window.orderBy("period"))))
+    nothing = F.lit(0).cast("bigint")
+    present = F.struct("month", "period", F.col("n").alias("n1"), F.col("total").alias("t1"), nothing.alias("n0"), nothing.alias("t0"))
+    past = F.struct((F.col("month") + 1).alias("month"), F.lit(None).cast("date").alias("period"),
+                    nothing.alias("n1"), nothing.alias("t1"), F.col("n").alias("n0"), F.col("total").alias("t0"))
+    pairs = (monthly.select(topic, F.explode(F.array(present, past)).alias("m")).select(topic, "m.*")
+             .groupBy("month", topic).agg(F.max("period").alias("period"), *[F.sum(c).alias(c) for c in ("n0", "t0", "n1", "t1")]))
+    month = Window.partitionBy("month")
+    pairs = pairs.withColumn("period", F.max("period").over(month)).withColumns(
+        {f"all_{c}": F.sum(c).over(month) for c in ("n0", "t0", "n1", "t1")})
+
+    def mean(total: str, n: str) -> Column:
+        return F.when(F.col(n) > 0, F.col(total) / F.col(n) / 100)
+
+    s0, s1 = F.coalesce(mean("t0", "n0"), mean("t1", "n1")), F.coalesce(mean("t1", "n1"), mean("t0", "n0"))
+    w0, w1 = F.col("n0") / F.col("all_n0"), F.col("n1") / F.col("all_n1")
+    m0, m1 = mean("all_t0", "all_n0"), mean("all_t1", "all_n1")
+    effects = {"tone_effect": (w0 + w1) / 2 * (s1 - s0), "volume_effect": (w1 - w0) * ((s0 + s1) / 2 - (m0 + m1) / 2),
+               "total_change": m1 - m0}
+    # The first month has no past, and the last one is the past of no month.
+    return pairs.where("all_n0 > 0 AND all_n1 > 0").select(
+        "period", topic, *[F.round(value, 10).alias(name) for name, value in effects.items()])

@@ -213,6 +213,14 @@ def emerging_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.emerging_topics(enriched_transcripts(spark, base_dir), weeks=4)
 
 
+def sentiment_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.sentiment_change_drivers(enriched_transcripts(spark, base_dir))
+
+
+def complaint_outbreaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return complaints.complaint_outbreaks(enriched_transcripts(spark, base_dir))
+
+
 def subtopic_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.subtopic_gap_report(enriched_transcripts(spark, base_dir))
 
