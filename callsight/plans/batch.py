@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from callsight.functions.messages import TRANSLATE_INSTRUCTION, chat_messages, empty_options
 from callsight.functions.wordlists import TextResources
 from callsight.operators import (
-    changes, chat, clustering, complaints, discovery, prepare, reports, responses, summarize, text, unify,
+    changes, chat, clustering, complaints, discovery, history, prepare, reports, responses, summarize, text, unify,
 )
-from callsight.operators.enrich import enrich
+from callsight.operators.enrich import ENRICHED_COLUMNS, enrich
 from callsight.session import new_run_dir
 from callsight.sources import landing, taxonomy
 from callsight.sources.buckets import BucketedTable
@@ -282,6 +282,14 @@ def apply_transcript_changes(spark: SparkSession, base_dir: str, store: str | No
     return changes.current_rows(table)
 
 
+def interaction_history(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Every usable version of every interaction, enriched, as the new table ``interaction_history``."""
+    t = Tables(spark, base_dir)
+    rows = enrich(history.versions(t.call_transcripts(), t.transcript_changes()), text_resources(t)).select(
+        "interaction_id", "valid_from", "valid_to", "date_created", "country", "product", "transcript", *ENRICHED_COLUMNS)
+    return replace_table(rows, f"{store or new_run_dir(spark, 'store')}/interaction_history")
+
+
 # ---- chat sessions --------------------------------------------------------
 def assemble_chat_transcripts(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """One speaker-tagged transcript per chat session, as the new table ``chat_interactions``."""
